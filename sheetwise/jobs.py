@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetwise.plans import deliveries, sheets, tables
+from sheetwise.operators import ledger
+from sheetwise.plans import deliveries, facts, reports, sheets, tables
 from sheetwise.plans.tables import Inputs
 
 
@@ -143,3 +144,161 @@ def build_imports_re_exports(spark: SparkSession, root: str) -> DataFrame:
 def build_grower_vs_indicator(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return tables.grower_vs_indicator(t.grower_prices, sheets.annual_indicators(t.indicator_prices))
+
+
+# Reports ---------------------------------------------------------------
+
+def _grower_vs_indicator(t: Inputs) -> DataFrame:
+    return tables.grower_vs_indicator(t.grower_prices, sheets.annual_indicators(t.indicator_prices))
+
+
+def _producer_cropyear(t: Inputs) -> DataFrame:
+    return tables.producer_cropyear(t.stock_ledger, t.population, t.name_aliases)
+
+
+def _imports_re_exports(t: Inputs) -> DataFrame:
+    return tables.imports_re_exports(t.member_trade, t.nonmember_trade, t.population, t.name_aliases)
+
+
+def exports_crop_vs_calendar(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return reports.exports_crop_vs_calendar(t.producer_crop, t.producer_calendar)
+
+
+def production_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.production_share(Inputs(spark, root).producer_crop)
+
+
+def grower_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.grower_price_summary(_grower_vs_indicator(Inputs(spark, root)))
+
+
+def sheet_total_check(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sheet_total_check(Inputs(spark, root).facts)
+
+
+def indicator_annual_vs_months(spark: SparkSession, root: str) -> DataFrame:
+    return reports.indicator_annual_vs_months(sheets.indicator_cells(Inputs(spark, root).grid))
+
+
+def unmapped_member_regions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unmapped_member_regions(Inputs(spark, root).member_trade)
+
+
+def entity_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    producers = t.producer_crop.select("country").unionByName(t.producer_calendar.select("country"))
+    importers = t.member_trade.select("country").unionByName(t.nonmember_trade.select("country"))
+    return reports.entity_crosswalk(producers, importers, t.name_aliases)
+
+
+def indicator_name_matching(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return reports.indicator_name_matching(t.indicator_prices, t.grower_prices)
+
+
+def harvest_group_balance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.harvest_group_balance(Inputs(spark, root).stock_ledger)
+
+
+def regional_trade_balance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.regional_trade_balance(_imports_re_exports(Inputs(spark, root)))
+
+
+def top_exporters_by_crop_year(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_exporters_by_crop_year(Inputs(spark, root).producer_crop)
+
+
+def stock_to_use_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stock_to_use_ratio(Inputs(spark, root).stock_ledger)
+
+
+def grower_share_of_indicator(spark: SparkSession, root: str) -> DataFrame:
+    return reports.grower_share_of_indicator(_grower_vs_indicator(Inputs(spark, root)))
+
+
+def indicator_monthly_change(spark: SparkSession, root: str) -> DataFrame:
+    return reports.indicator_monthly_change(Inputs(spark, root).indicator_prices)
+
+
+def production_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
+    return reports.production_rolling_mean(Inputs(spark, root).producer_crop)
+
+
+def net_imports_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    return reports.net_imports_per_capita(_imports_re_exports(Inputs(spark, root)))
+
+
+def per_capita_consumption(spark: SparkSession, root: str) -> DataFrame:
+    return reports.per_capita_consumption(_producer_cropyear(Inputs(spark, root)))
+
+
+def latest_release_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return reports.latest_release_ledger(_producer_cropyear(Inputs(spark, root)))
+
+
+def harvest_group_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.harvest_group_changes(Inputs(spark, root).producer_crop)
+
+
+def consumption_trend_fit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.consumption_trend_fit(Inputs(spark, root).producer_crop)
+
+
+def forecast_next_production(spark: SparkSession, root: str) -> DataFrame:
+    return reports.forecast_next_production(Inputs(spark, root).producer_crop)
+
+
+def stock_roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.roll_forward(Inputs(spark, root).stock_ledger)
+
+
+def unmatched_population_names(spark: SparkSession, root: str) -> DataFrame:
+    from sheetwise.operators.lookups import resolve_alias
+    t = Inputs(spark, root)
+    named = {
+        "producer_cropyear": resolve_alias(t.stock_ledger, t.name_aliases, "producer"),
+        "exports_calyear": resolve_alias(t.producer_calendar, t.name_aliases, "producer"),
+        "imports_re_exports": resolve_alias(
+            t.member_trade.select("country").unionByName(t.nonmember_trade.select("country")),
+            t.name_aliases, "importer"),
+    }
+    return reports.unmatched_population_names(named, t.population)
+
+
+# Facts across releases -------------------------------------------------------
+
+def upsert_revised_facts(spark: SparkSession, root: str) -> DataFrame:
+    from sheetwise.streaming.facts_store import replay_deliveries
+    return replay_deliveries(spark, root)
+
+
+def facts_as_of(spark: SparkSession, root: str, as_of: str = "2022-06-30 00:00:00") -> DataFrame:
+    from pyspark.sql import functions as F
+    t = Inputs(spark, root)
+    landed = t.sheet_files.filter(F.col("landed_at") <= F.to_timestamp(F.lit(as_of)))
+    return Inputs(spark, root, files=landed).tidy_facts
+
+
+def release_value_changes(spark: SparkSession, root: str) -> DataFrame:
+    return facts.release_value_changes(Inputs(spark, root).tidy_facts)
+
+
+def value_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return facts.value_coverage(Inputs(spark, root).tidy_facts)
+
+
+def approx_distinct_countries(spark: SparkSession, root: str) -> DataFrame:
+    return facts.approx_distinct_countries(Inputs(spark, root).tidy_facts)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return facts.approx_price_quantiles(Inputs(spark, root).indicator_prices)
+
+
+def impute_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    return facts.impute_missing_values(Inputs(spark, root).tidy_facts)
+
+
+def alias_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return facts.alias_chain_resolution(Inputs(spark, root).name_aliases)

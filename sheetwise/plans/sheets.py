@@ -48,8 +48,15 @@ def _not_role(*roles: str):
     return F.col("role").isNull() | ~F.col("role").isin(*roles)
 
 
-def tidy_producer_crop(facts: DataFrame) -> DataFrame:
-    """Producer crop-year sheets: one row per country and crop year, with harvest group and units."""
+def _source(keep_file: bool) -> list[str]:
+    return ["file_id"] if keep_file else []
+
+
+def tidy_producer_crop(facts: DataFrame, keep_file: bool = False) -> DataFrame:
+    """Producer crop-year sheets: one row per country and crop year, with harvest group and units.
+
+    ``keep_file`` adds the ``file_id`` each row came from.
+    """
     f = facts.filter(F.col("dataset").isin(*PRODUCER_CROP_DATASETS) & _not_role("heading", "exclude"))
     beg = crop_year_beg(F.col("header"))
     return f.select(
@@ -60,6 +67,7 @@ def tidy_producer_crop(facts: DataFrame) -> DataFrame:
         beg.alias("crop_year_beg"),
         crop_year_end(beg).alias("crop_year_end"),
         *[c.alias(n) for n, c in mass_units(F.col("value"), "value").items()],
+        *_source(keep_file),
     )
 
 
@@ -84,11 +92,11 @@ def member_long(facts: DataFrame, region_map: DataFrame) -> DataFrame:
         F.col("label").alias("country"),
         F.lit("member").alias("ico_member"),
         to_year(F.col("header")).alias("calendar_year"),
-        F.col("value"),
+        F.col("value"), "file_id",
     )
 
 
-def tidy_nonmember(facts: DataFrame) -> DataFrame:
+def tidy_nonmember(facts: DataFrame, keep_file: bool = False) -> DataFrame:
     """Non-member trade: region from heading rows, headings and subtotals removed, units."""
     f = facts.filter(F.col("dataset").isin(*NONMEMBER_DATASETS) & _not_role("heading", "exclude"))
     return f.select(
@@ -98,6 +106,7 @@ def tidy_nonmember(facts: DataFrame) -> DataFrame:
         F.lit("non-member").alias("ico_member"),
         to_year(F.col("header")).alias("calendar_year"),
         *[c.alias(n) for n, c in mass_units(F.col("value"), "value").items()],
+        *_source(keep_file),
     )
 
 

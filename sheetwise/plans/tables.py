@@ -19,7 +19,7 @@ from sheetwise.functions.text import (
 )
 from sheetwise.operators import entities, ledger
 from sheetwise.operators.lookups import bounded_broadcast, enrich_by_year, resolve_alias
-from sheetwise.plans import deliveries, sheets
+from sheetwise.plans import deliveries, facts, sheets
 from sheetwise.sources.tables import Tables
 
 SET_KEYS = ["publisher", "commodity", "release"]
@@ -85,13 +85,22 @@ class Inputs(Tables):
     def stock_ledger(self) -> DataFrame:
         return ledger.stock_ledger(self.producer_crop)
 
+    @cached_property
+    def tidy_facts(self) -> DataFrame:
+        """Producer crop-year, member and non-member facts with their source file."""
+        return facts.tidy_facts(
+            sheets.tidy_producer_crop(self.facts, keep_file=True),
+            tidy_member_trade(self.member_long, self.combined_entities, keep_file=True),
+            sheets.tidy_nonmember(self.facts, keep_file=True))
+
 
-def tidy_member_trade(member_long: DataFrame, combined: DataFrame) -> DataFrame:
+def tidy_member_trade(member_long: DataFrame, combined: DataFrame, keep_file: bool = False) -> DataFrame:
     """Member trade with the combined pair split into its parts, then mass units."""
     split = entities.split_combined(member_long, combined, TRADE_KEYS)
     return split.select(
         *TRADE_KEYS, "region", "country", "ico_member", "calendar_year",
-        *[c.alias(n) for n, c in mass_units(F.col("value"), "value").items()])
+        *[c.alias(n) for n, c in mass_units(F.col("value"), "value").items()],
+        *(["file_id"] if keep_file else []))
 
 
 def combined_entity_share(member_long: DataFrame, combined: DataFrame) -> DataFrame:
