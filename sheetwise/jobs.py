@@ -269,7 +269,7 @@ def unmatched_population_names(spark: SparkSession, root: str) -> DataFrame:
 # Facts across releases -------------------------------------------------------
 
 def upsert_revised_facts(spark: SparkSession, root: str) -> DataFrame:
-    from sheetwise.streaming.facts_store import replay_deliveries
+    from sheetwise.streaming.jobs import replay_deliveries
     return replay_deliveries(spark, root)
 
 

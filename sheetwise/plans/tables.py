@@ -29,9 +29,11 @@ TRADE_KEYS = SET_KEYS + ["dataset"]
 class Inputs(Tables):
     """Input tables plus the intermediate results most jobs share."""
 
-    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None,
+                 grid: DataFrame | None = None):
         super().__init__(spark, root)
         self._files_override = files
+        self._grid_override = grid
 
     @cached_property
     def files(self) -> DataFrame:
@@ -40,6 +42,9 @@ class Inputs(Tables):
 
     @cached_property
     def grid(self) -> DataFrame:
+        """The current grid; built from ``files`` unless one is given."""
+        if self._grid_override is not None:
+            return self._grid_override
         return deliveries.current_grid(self.files, self.sheet_rows)
 
     @cached_property
