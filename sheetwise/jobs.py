@@ -302,3 +302,17 @@ def impute_missing_values(spark: SparkSession, root: str) -> DataFrame:
 
 def alias_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
     return facts.alias_chain_resolution(Inputs(spark, root).name_aliases)
+
+
+# Writing everything ------------------------------------------------------------
+
+def build_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    from sheetwise.plans import build
+    from sheetwise.session import run_folder
+    return build.build_all_tables(spark, root, run_folder(spark, "build_all_tables"))
+
+
+def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
+    from sheetwise.plans import build
+    from sheetwise.session import run_folder
+    return build.export_csv_tables(spark, root, run_folder(spark, "export_csv_tables"))

@@ -75,9 +75,9 @@ def current_grid(files: DataFrame, rows: DataFrame) -> DataFrame:
     return deduped.select(*SET_KEYS, "dataset", "file_id", "path", "row_no", "cells")
 
 
-def write_current_grid(grid: DataFrame, path: str) -> None:
+def write_current_grid(grid: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the current grid as a parquet table partitioned by commodity."""
-    grid.write.mode("overwrite").partitionBy("commodity").parquet(path)
+    grid.write.mode(mode).partitionBy("commodity").parquet(path)
 
 
 def name_clashes(files: DataFrame) -> DataFrame:
@@ -114,9 +114,9 @@ def validate_deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
 
 
-def write_quarantine(statuses: DataFrame, path: str) -> None:
+def write_quarantine(statuses: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the files whose status is not ``ok`` as a quarantine list."""
-    statuses.filter(F.col("status") != "ok").write.mode("overwrite").parquet(path)
+    statuses.filter(F.col("status") != "ok").write.mode(mode).parquet(path)
 
 
 def late_deliveries(files: DataFrame, max_lag_seconds: int = 7 * 24 * 3600) -> DataFrame:

@@ -194,9 +194,9 @@ def passthrough_sheets(grid: DataFrame) -> DataFrame:
         *SET_KEYS, "dataset", "row_no", "cells")
 
 
-def write_passthrough(passthrough: DataFrame, folder: str) -> None:
+def write_passthrough(passthrough: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write one interim table per dataset name below ``folder``."""
-    (passthrough.write.mode("overwrite").partitionBy("dataset").parquet(folder))
+    passthrough.write.mode(mode).partitionBy("dataset").parquet(folder)
 
 
 def sheet_layout_profile(files_current: DataFrame, grid: DataFrame) -> DataFrame:
