@@ -117,13 +117,11 @@ def population_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_entity_share(spark: SparkSession, root: str) -> DataFrame:
-    t = Inputs(spark, root)
-    return tables.combined_entity_share(t.member_long, t.combined_entities)
+    return tables.combined_entity_share(Inputs(spark, root).trade_tagged)
 
 
 def combined_split_audit(spark: SparkSession, root: str) -> DataFrame:
-    t = Inputs(spark, root)
-    return tables.combined_split_audit(t.member_long, t.combined_entities)
+    return tables.combined_split_audit(Inputs(spark, root).trade_tagged)
 
 
 def build_producer_cropyear(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +136,7 @@ def build_exports_calyear(spark: SparkSession, root: str) -> DataFrame:
 
 def build_imports_re_exports(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
-    return tables.imports_re_exports(t.member_trade, t.nonmember_trade, t.population, t.name_aliases)
+    return tables.imports_re_exports(t.trade, t.population, t.name_aliases)
 
 
 def build_grower_vs_indicator(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +155,7 @@ def _producer_cropyear(t: Inputs) -> DataFrame:
 
 
 def _imports_re_exports(t: Inputs) -> DataFrame:
-    return tables.imports_re_exports(t.member_trade, t.nonmember_trade, t.population, t.name_aliases)
+    return tables.imports_re_exports(t.trade, t.population, t.name_aliases)
 
 
 def exports_crop_vs_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +186,7 @@ def unmapped_member_regions(spark: SparkSession, root: str) -> DataFrame:
 def entity_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     producers = t.producer_crop.select("country").unionByName(t.producer_calendar.select("country"))
-    importers = t.member_trade.select("country").unionByName(t.nonmember_trade.select("country"))
+    importers = t.trade.select("country")
     return reports.entity_crosswalk(producers, importers, t.name_aliases)
 
 
@@ -259,9 +257,7 @@ def unmatched_population_names(spark: SparkSession, root: str) -> DataFrame:
     named = {
         "producer_cropyear": resolve_alias(t.stock_ledger, t.name_aliases, "producer"),
         "exports_calyear": resolve_alias(t.producer_calendar, t.name_aliases, "producer"),
-        "imports_re_exports": resolve_alias(
-            t.member_trade.select("country").unionByName(t.nonmember_trade.select("country")),
-            t.name_aliases, "importer"),
+        "imports_re_exports": resolve_alias(t.trade.select("country"), t.name_aliases, "importer"),
     }
     return reports.unmatched_population_names(named, t.population)
 

@@ -1,14 +1,13 @@
 """Entity reconciliation: former composites rebuilt from parts, jointly reported pairs split.
 
 Lookups (composite members, combined entities) are small and broadcast.
-The split touches only the rows of the named entities: they are separated
-from the rest of the trade table with broadcast joins, so the bulk of the
-table is never shuffled for it.
+The split of a jointly reported pair is computed with windows over one
+sheet, so it adds no shuffle and no self-join to the trade pipeline.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetwise.functions.numbers import from_thousands
@@ -58,54 +57,56 @@ def entity_roles(combined: DataFrame) -> DataFrame:
         )).alias("_r")).select("combined", "since_year", "_r.name", "_r.role")
 
 
-def combined_rows(long: DataFrame, combined: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``long`` that belong to a combined-entity rule, tagged with rule and role."""
-    roles = bounded_broadcast(entity_roles(combined))
-    return long.join(roles, long["country"] == roles["name"]).drop("name")
+def tag_combined(long: DataFrame, combined: DataFrame, applies=None) -> DataFrame:
+    """Tag rows that belong to a combined-entity rule with ``combined``, ``since_year`` and ``role``.
 
-
-def combined_share(tagged: DataFrame, keys: list[str]) -> DataFrame:
-    """The first part's share of the pair, per group ``keys`` and rule.
-
-    ``share = sum(A) / sum(A + B over years with both)``, A and B being the
-    first and second part in years from ``since_year`` on.  A year with A
-    but no B adds to the numerator only, so the share can exceed 1.  A zero
-    or empty denominator gives null.
+    Other rows keep null tags.  ``applies`` limits tagging to rows where it
+    holds (for instance, member sheets only).  The rules are a small lookup
+    and are broadcast.
     """
-    recent = tagged.filter(F.col("role").isin("first", "second")
-                           & (F.col("calendar_year") >= F.col("since_year")))
-    yearly = recent.groupBy(*keys, "combined", "calendar_year").agg(
-        F.sum(F.when(F.col("role") == "first", F.col("value"))).alias("_a"),
-        F.sum(F.when(F.col("role") == "second", F.col("value"))).alias("_b"),
-    )
-    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
-    totals = yearly.groupBy(*keys, "combined").agg(
-        F.sum("_a").alias("_num"),
-        F.sum(F.when(both, F.col("_a") + F.col("_b"))).alias("_den"),
-    )
-    return totals.select(*keys, "combined",
-                         F.when(F.col("_den") != 0, F.col("_num") / F.col("_den")).alias("share"))
-
-
-def split_combined(long: DataFrame, combined: DataFrame, keys: list[str]) -> DataFrame:
-    """Fill the parts of each jointly reported pair from the combined figure, then drop it.
-
-    A part's missing value in a year with a combined value ``c`` becomes
-    ``c * share`` (first part) or ``c * (1 - share)`` (second part); reported
-    values win and no rows are added.  ``keys`` is the group the share is
-    computed in (set and dataset).
+    roles = bounded_broadcast(entity_roles(combined).withColumnRenamed("name", "_role_name"))
+    cond = long["country"] == roles["_role_name"]
+    if applies is not None:
+        cond = cond & applies
+    return long.join(roles, cond, "left").drop("_role_name")
+
+
+def split_combined(tagged: DataFrame) -> DataFrame:
+    """Fill the parts of each jointly reported pair from the combined figure.
+
+    ``tagged`` comes from ``tag_combined`` and carries ``file_id``: one sheet
+    is one set and dataset, so every quantity below is a window over one
+    sheet and, as the rows arrive partitioned by sheet, needs no shuffle.
+
+    * ``share = sum(A) / sum(A + B over years with both)``, A and B being the
+      first and second part in years from ``since_year`` on.  A year with A
+      but no B adds to the numerator only, so the share can exceed 1; a zero
+      or empty denominator gives null.
+    * A part's missing value in a year with a combined value ``c`` becomes
+      ``c * share`` (first part) or ``c * (1 - share)`` (second part);
+      reported values win and no rows are added.
+
+    Adds ``share``, ``combined_value`` and ``filled`` (the value after
+    filling); the caller drops the combined rows.
     """
-    roles = bounded_broadcast(entity_roles(combined).select("name").distinct())
-    other = long.join(roles, long["country"] == roles["name"], "left_anti")
-    tagged = combined_rows(long, combined, keys)
-    share = combined_share(tagged, keys)
-    totals = (tagged.filter(F.col("role") == "combined")
-              .groupBy(*keys, "combined", "calendar_year")
-              .agg(F.first("value", ignorenulls=True).alias("_c")))
-    parts = tagged.filter(F.col("role").isin("first", "second"))
-    parts = (parts.join(share, keys + ["combined"], "left")
-             .join(totals, keys + ["combined", "calendar_year"], "left"))
-    estimate = F.when(F.col("role") == "first", F.col("_c") * F.col("share")).otherwise(
-        F.col("_c") * (F.lit(1.0) - F.col("share")))
-    filled = parts.withColumn("value", F.coalesce(F.col("value"), estimate))
-    return other.unionByName(filled.select(*long.columns))
+    per_year = Window.partitionBy("file_id", "combined", "calendar_year")
+    per_rule = Window.partitionBy("file_id", "combined")
+    is_a = F.col("role") == "first"
+    is_b = F.col("role") == "second"
+    recent = F.col("calendar_year") >= F.col("since_year")
+    t = tagged.withColumns({
+        "_a_y": F.sum(F.when(is_a, F.col("value"))).over(per_year),
+        "_b_y": F.sum(F.when(is_b, F.col("value"))).over(per_year),
+        "combined_value": F.first(F.when(F.col("role") == "combined", F.col("value")),
+                                  ignorenulls=True).over(per_year),
+    })
+    both = F.col("_a_y").isNotNull() & F.col("_b_y").isNotNull()
+    num = F.sum(F.when(is_a & recent, F.col("value"))).over(per_rule)
+    den = F.sum(F.when(is_a & recent & both, F.col("_a_y") + F.col("_b_y"))).over(per_rule)
+    t = t.withColumns({"_num": num, "_den": den})
+    share = F.when(F.col("_den") != 0, F.col("_num") / F.col("_den"))
+    t = t.withColumn("share", F.when(F.col("combined").isNotNull(), share))
+    estimate = (F.when(is_a, F.col("combined_value") * F.col("share"))
+                .when(is_b, F.col("combined_value") * (F.lit(1.0) - F.col("share"))))
+    return (t.withColumn("filled", F.coalesce(F.col("value"), estimate))
+            .drop("_a_y", "_b_y", "_num", "_den"))

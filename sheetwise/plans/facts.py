@@ -10,21 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetwise.functions.text import PRODUCER_CROP_DATASETS
 from sheetwise.operators.lookups import bounded_broadcast
 
 SET_KEYS = ["publisher", "commodity", "release"]
 FACT_COLUMNS = SET_KEYS + ["dataset", "country", "period", "value_1k_bags", "file_id"]
 
 
-def tidy_facts(crop: DataFrame, member: DataFrame, nonmember: DataFrame) -> DataFrame:
-    """Union of the three tidy families as facts; each frame must carry ``file_id``."""
-    a = crop.select(*SET_KEYS, "dataset", "country", F.col("crop_year").alias("period"),
-                    "value_1k_bags", "file_id")
-    b = member.select(*SET_KEYS, "dataset", "country",
-                      F.col("calendar_year").cast("string").alias("period"), "value_1k_bags", "file_id")
-    c = nonmember.select(*SET_KEYS, "dataset", "country",
-                         F.col("calendar_year").cast("string").alias("period"), "value_1k_bags", "file_id")
-    return a.unionByName(b).unionByName(c)
+def facts_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Facts from one pass of crop-year and trade rows after the combined split.
+
+    Crop-year periods are the header label; trade periods are the calendar
+    year as text.  Combined rows are dropped, as in the trade table.
+    """
+    crop = F.col("dataset").isin(*PRODUCER_CROP_DATASETS)
+    kept = tagged.filter(F.col("role").isNull() | (F.col("role") != "combined"))
+    period = F.when(crop, F.col("header")).otherwise(F.col("calendar_year").cast("string"))
+    return kept.select(*SET_KEYS, "dataset", "country", period.alias("period"),
+                       F.col("filled").alias("value_1k_bags"), "file_id")
 
 
 def release_value_changes(facts: DataFrame) -> DataFrame:

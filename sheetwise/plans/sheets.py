@@ -82,31 +82,31 @@ def tidy_producer_calendar(facts: DataFrame) -> DataFrame:
     )
 
 
-def member_long(facts: DataFrame, region_map: DataFrame) -> DataFrame:
-    """Member trade rows before the combined pair is split: region looked up, excludes dropped."""
-    f = facts.filter(F.col("dataset").isin(*MEMBER_DATASETS) & _not_role("exclude"))
-    regions = bounded_broadcast(region_map.select(F.col("country").alias("_rm_country"), "region"))
-    j = f.join(regions, f["label"] == regions["_rm_country"], "left")
+def trade_rows(facts: DataFrame, region_map: DataFrame,
+               datasets=MEMBER_DATASETS + NONMEMBER_DATASETS) -> DataFrame:
+    """Member and non-member trade rows before the combined pair is split.
+
+    Member sheets drop their exclude rows and take the region from the
+    region lookup (null when the country is not in it); non-member sheets
+    drop headings and subtotals and take the region from the heading above.
+    Both families go through one pass over the melted sheets.  Other
+    datasets in ``datasets`` (producer crop-year sheets, for the fact table)
+    come along with headings and excludes dropped and a null region;
+    ``header`` is kept for them.
+    """
+    member = F.col("dataset").isin(*MEMBER_DATASETS)
+    keep = F.when(member, _not_role("exclude")).otherwise(_not_role("heading", "exclude"))
+    f = facts.filter(F.col("dataset").isin(*datasets) & keep)
+    regions = bounded_broadcast(region_map.select(F.col("country").alias("_rm_country"),
+                                                  F.col("region").alias("_rm_region")))
+    j = f.join(regions, (f["label"] == regions["_rm_country"]) & member, "left")
     return j.select(
-        *SET_KEYS, "dataset", "region",
-        F.col("label").alias("country"),
-        F.lit("member").alias("ico_member"),
-        to_year(F.col("header")).alias("calendar_year"),
-        F.col("value"), "file_id",
-    )
-
-
-def tidy_nonmember(facts: DataFrame, keep_file: bool = False) -> DataFrame:
-    """Non-member trade: region from heading rows, headings and subtotals removed, units."""
-    f = facts.filter(F.col("dataset").isin(*NONMEMBER_DATASETS) & _not_role("heading", "exclude"))
-    return f.select(
-        *SET_KEYS, "dataset",
-        F.col("heading").alias("region"),
+        *SET_KEYS, "dataset", "file_id",
+        F.when(member, F.col("_rm_region")).otherwise(F.col("heading")).alias("region"),
         F.col("label").alias("country"),
-        F.lit("non-member").alias("ico_member"),
+        F.when(member, F.lit("member")).otherwise(F.lit("non-member")).alias("ico_member"),
         to_year(F.col("header")).alias("calendar_year"),
-        *[c.alias(n) for n, c in mass_units(F.col("value"), "value").items()],
-        *_source(keep_file),
+        F.col("value"), "header",
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions.numbers import mass_units
 from sheetwise.functions.text import (
-    GROWER_DATASETS, MEMBER_DATASETS, NONMEMBER_DATASETS, PRODUCER_DATASETS,
+    GROWER_DATASETS, MEMBER_DATASETS, NONMEMBER_DATASETS, PRODUCER_CROP_DATASETS,
+    PRODUCER_DATASETS,
 )
 from sheetwise.operators import entities, ledger
 from sheetwise.operators.lookups import bounded_broadcast, enrich_by_year, resolve_alias
@@ -67,16 +68,24 @@ class Inputs(Tables):
         return sheets.tidy_producer_calendar(self.facts)
 
     @cached_property
-    def member_long(self) -> DataFrame:
-        return sheets.member_long(self.facts, self.region_map)
+    def trade_tagged(self) -> DataFrame:
+        """Trade rows with the combined-entity rule tags, share and filled values."""
+        rows = sheets.trade_rows(self.facts, self.region_map)
+        member = F.col("dataset").isin(*MEMBER_DATASETS)
+        return entities.split_combined(entities.tag_combined(rows, self.combined_entities, member))
+
+    @cached_property
+    def trade(self) -> DataFrame:
+        """Member and non-member trade after the split, with units and source file."""
+        return trade_table(self.trade_tagged)
 
     @cached_property
     def member_trade(self) -> DataFrame:
-        return tidy_member_trade(self.member_long, self.combined_entities)
+        return self.trade.filter(F.col("dataset").isin(*MEMBER_DATASETS)).select(*TRADE_COLUMNS)
 
     @cached_property
     def nonmember_trade(self) -> DataFrame:
-        return sheets.tidy_nonmember(self.facts)
+        return self.trade.filter(F.col("dataset").isin(*NONMEMBER_DATASETS)).select(*TRADE_COLUMNS)
 
     @cached_property
     def grower_prices(self) -> DataFrame:
@@ -93,47 +102,45 @@ class Inputs(Tables):
     @cached_property
     def tidy_facts(self) -> DataFrame:
         """Producer crop-year, member and non-member facts with their source file."""
-        return facts.tidy_facts(
-            sheets.tidy_producer_crop(self.facts, keep_file=True),
-            tidy_member_trade(self.member_long, self.combined_entities, keep_file=True),
-            sheets.tidy_nonmember(self.facts, keep_file=True))
+        datasets = PRODUCER_CROP_DATASETS + MEMBER_DATASETS + NONMEMBER_DATASETS
+        rows = sheets.trade_rows(self.facts, self.region_map, datasets)
+        member = F.col("dataset").isin(*MEMBER_DATASETS)
+        tagged = entities.split_combined(entities.tag_combined(rows, self.combined_entities, member))
+        return facts.facts_from_tagged(tagged)
+
+
+TRADE_COLUMNS = TRADE_KEYS + ["region", "country", "ico_member", "calendar_year",
+                              "value_1k_bags", "value_kg", "value_lb"]
 
 
-def tidy_member_trade(member_long: DataFrame, combined: DataFrame, keep_file: bool = False) -> DataFrame:
-    """Member trade with the combined pair split into its parts, then mass units."""
-    split = entities.split_combined(member_long, combined, TRADE_KEYS)
-    return split.select(
+def trade_table(tagged: DataFrame) -> DataFrame:
+    """Trade after the split: combined rows dropped, filled values in mass units."""
+    kept = tagged.filter(F.col("role").isNull() | (F.col("role") != "combined"))
+    return kept.select(
         *TRADE_KEYS, "region", "country", "ico_member", "calendar_year",
-        *[c.alias(n) for n, c in mass_units(F.col("value"), "value").items()],
-        *(["file_id"] if keep_file else []))
+        *[c.alias(n) for n, c in mass_units(F.col("filled"), "value").items()], "file_id")
 
 
-def combined_entity_share(member_long: DataFrame, combined: DataFrame) -> DataFrame:
+def combined_entity_share(tagged: DataFrame) -> DataFrame:
     """The first part's share of each jointly reported pair, per set and member dataset."""
-    tagged = entities.combined_rows(member_long, combined, TRADE_KEYS)
-    groups = tagged.select(*TRADE_KEYS, "combined").distinct()
-    share = entities.combined_share(tagged, TRADE_KEYS)
-    return groups.join(share, TRADE_KEYS + ["combined"], "left").select(
-        *TRADE_KEYS, "combined", "share")
+    rules = tagged.filter(F.col("combined").isNotNull())
+    return rules.groupBy(*TRADE_KEYS, "combined").agg(F.first("share").alias("share"))
 
 
-def combined_split_audit(member_long: DataFrame, combined: DataFrame) -> DataFrame:
+def combined_split_audit(tagged: DataFrame) -> DataFrame:
     """Per year, the combined figure beside both parts as reported and as filled."""
-    tagged = entities.combined_rows(member_long, combined, TRADE_KEYS)
-    split = entities.split_combined(member_long, combined, TRADE_KEYS)
-    after = entities.combined_rows(split, combined, TRADE_KEYS).filter(F.col("role") != "combined")
-    keys = TRADE_KEYS + ["combined", "calendar_year"]
-
-    def pick(role: str):
-        return F.first(F.when(F.col("role") == role, F.col("value")), ignorenulls=True)
-
-    before = tagged.groupBy(*keys).agg(
-        pick("combined").alias("combined_value"),
-        pick("first").alias("first_reported"),
-        pick("second").alias("second_reported"))
-    out = after.groupBy(*keys).agg(pick("first").alias("first_out"), pick("second").alias("second_out"))
-    j = before.join(out, keys, "left")
-    return j.select(*TRADE_KEYS, "calendar_year", F.col("combined_value").alias("combined"),
+    rules = tagged.filter(F.col("combined").isNotNull())
+
+    def pick(role: str, col: str):
+        return F.first(F.when(F.col("role") == role, F.col(col)), ignorenulls=True)
+
+    g = rules.groupBy(*TRADE_KEYS, "combined", "calendar_year").agg(
+        pick("combined", "value").alias("_combined"),
+        pick("first", "value").alias("first_reported"),
+        pick("second", "value").alias("second_reported"),
+        pick("first", "filled").alias("first_out"),
+        pick("second", "filled").alias("second_out"))
+    return g.select(*TRADE_KEYS, "calendar_year", F.col("_combined").alias("combined"),
                     "first_reported", "second_reported", "first_out", "second_out")
 
 
@@ -156,29 +163,28 @@ def exports_calyear(calendar: DataFrame, population: DataFrame, aliases: DataFra
                     "exports_lb", "population_boy", "population_mid")
 
 
-def pair_flows(trade: DataFrame, imports_ds: str, re_exports_ds: str) -> DataFrame:
+def pair_flows(trade: DataFrame) -> DataFrame:
     """Imports beside re-exports per set, region, country, membership and year.
 
-    Equivalent to a full outer join on those keys with missing keys matching
-    each other: both datasets are grouped on the keys in one shuffle, so a
-    null region still gives one row per country and year.
+    Equivalent to a full outer join of each family's imports and re-exports
+    on those keys with missing keys matching each other: all trade rows are
+    grouped on the keys in one shuffle, so a null region still gives one row
+    per country and year, and member and non-member rows never meet because
+    their membership differs.
     """
-    f = trade.filter(F.col("dataset").isin(imports_ds, re_exports_ds))
+    imports = F.col("dataset").isin("imports", "non_member_imports")
     keys = SET_KEYS + ["region", "country", "ico_member", "calendar_year"]
     aggs = []
-    for ds, prefix in ((imports_ds, "imports"), (re_exports_ds, "re_exports")):
+    for is_flow, prefix in ((imports, "imports"), (~imports, "re_exports")):
         for u in ledger.UNITS:
-            aggs.append(F.first(F.when(F.col("dataset") == ds, F.col(f"value_{u}")), ignorenulls=True)
+            aggs.append(F.first(F.when(is_flow, F.col(f"value_{u}")), ignorenulls=True)
                         .alias(f"{prefix}_{u}"))
-    return f.groupBy(*keys).agg(*aggs)
+    return trade.groupBy(*keys).agg(*aggs)
 
 
-def imports_re_exports(member_trade: DataFrame, nonmember_trade: DataFrame,
-                       population: DataFrame, aliases: DataFrame) -> DataFrame:
+def imports_re_exports(trade: DataFrame, population: DataFrame, aliases: DataFrame) -> DataFrame:
     """Member and non-member trade in one table, with population."""
-    paired = (pair_flows(member_trade, "imports", "re_exports")
-              .unionByName(pair_flows(nonmember_trade, "non_member_imports", "non_member_re_exports")))
-    named = resolve_alias(paired, aliases, "importer")
+    named = resolve_alias(pair_flows(trade), aliases, "importer")
     j = enrich_by_year(named, population, "join_name", "calendar_year",
                        {"population_boy": "population_boy", "population_mid": "population_mid"})
     return j.select(*SET_KEYS, "region", "country", "ico_member", "calendar_year",
