@@ -130,8 +130,7 @@ SELECT publisher, commodity, release, dataset, country, harvest_group, crop_year
        {_kg('value_1k_bags')} AS value_kg, {_lb('value_1k_bags')} AS value_lb
 FROM crop"""
 
-STOCK_LEDGER = f"""
-WITH {PRODUCER_CROP_CTES},
+LEDGER_CTES = PRODUCER_CROP_CTES + f""",
 units AS (SELECT *, crop_year_beg + 1 AS crop_year_end, value_1k_bags AS v_1k_bags,
                  {_kg('value_1k_bags')} AS v_kg, {_lb('value_1k_bags')} AS v_lb FROM crop),
 o AS (SELECT * FROM units WHERE dataset = 'gross_opening_stocks'),
@@ -169,7 +168,8 @@ bal AS (
     CASE WHEN r_1k_bags < 0 THEN -r_1k_bags ELSE 0.0 END AS imports_1k_bags,
     CASE WHEN r_kg < 0 THEN -r_kg ELSE 0.0 END AS imports_kg,
     CASE WHEN r_lb < 0 THEN -r_lb ELSE 0.0 END AS imports_lb
-  FROM raw)
+  FROM raw),
+ledger AS (
 SELECT publisher, commodity, release, country, harvest_group, crop_year, crop_year_beg, crop_year_end,
   openstock_1k_bags, openstock_kg, openstock_lb, production_1k_bags, production_kg, production_lb,
   consumption_1k_bags, consumption_kg, consumption_lb, exports_1k_bags, exports_kg, exports_lb,
@@ -179,4 +179,303 @@ SELECT publisher, commodity, release, country, harvest_group, crop_year, crop_ye
   CASE WHEN country IS NOT NULL THEN lead(openstock_lb) OVER w - closestock_lb END AS stock_adj_lb
 FROM bal
 WINDOW w AS (PARTITION BY publisher, commodity, release, country
-             ORDER BY crop_year_beg NULLS LAST, crop_year NULLS LAST, harvest_group NULLS LAST)"""
+             ORDER BY crop_year_beg NULLS LAST, crop_year NULLS LAST, harvest_group NULLS LAST))"""
+
+STOCK_LEDGER = f"""
+WITH {LEDGER_CTES}
+SELECT * FROM ledger"""
+
+SHEET_CELLS_LONG = f"""
+WITH {CURRENT_GRID_CTES},
+ctx AS (SELECT *, max(row_no) OVER (PARTITION BY file_id) AS last_row,
+               max(CASE WHEN row_no = 4 THEN cells END) OVER (PARTITION BY file_id) AS hdr
+        FROM grid),
+body AS (SELECT * FROM ctx WHERE row_no >= 5 AND row_no <= last_row - 1 AND list_count(cells) > 0)
+SELECT publisher, commodity, release, dataset, row_no, p AS position,
+       {_strip('cells[1]')} AS label, hdr[p + 1] AS header, cells[p + 1] AS raw_value
+FROM (SELECT *, unnest(generate_series(1, len(hdr) - 1)) AS p FROM body)
+WHERE hdr[p + 1] IS NOT NULL"""
+
+QUARANTINE_BAD_CELLS = f"""
+WITH {CURRENT_GRID_CTES},
+ctx AS (SELECT *, max(CASE WHEN row_no = 4 THEN cells END) OVER (PARTITION BY file_id) AS hdr
+        FROM grid WHERE dataset IN ({_RECIPES})),
+cells AS (SELECT file_id, dataset, row_no, p AS position, cells[p + 1] AS raw_value
+          FROM (SELECT *, unnest(generate_series(1, len(hdr) - 1)) AS p FROM ctx WHERE row_no >= 5)
+          WHERE hdr[p + 1] IS NOT NULL)
+SELECT * FROM cells
+WHERE raw_value IS NOT NULL AND {_strip('raw_value')} <> ''
+  AND NOT regexp_full_match({_strip('raw_value')}, '{_NUM_RE}')"""
+
+PASSTHROUGH_SHEETS = f"""
+WITH {CURRENT_GRID_CTES}
+SELECT publisher, commodity, release, dataset, row_no, cells FROM grid
+WHERE dataset NOT IN ({_RECIPES})"""
+
+NAME_CLASH_REPORT = f"""
+WITH {CURRENT_GRID_CTES}
+SELECT publisher, commodity, release, dataset, count(DISTINCT path) AS n_files, max(path) AS winner_path
+FROM cur GROUP BY ALL HAVING count(DISTINCT path) >= 2"""
+
+LATE_DELIVERIES = """
+WITH f AS (
+  SELECT file_id, path, modified_at, landed_at,
+         CAST(trunc((epoch_us(landed_at) - epoch_us(modified_at)) / 1000000) AS BIGINT) AS lag_seconds
+  FROM sheet_files),
+j AS (
+  SELECT a.file_id, a.path, a.lag_seconds,
+         EXISTS (SELECT 1 FROM f b WHERE b.path = a.path AND b.file_id <> a.file_id
+                 AND (b.modified_at > a.modified_at OR (b.modified_at = a.modified_at AND b.file_id > a.file_id))
+                 AND b.landed_at < a.landed_at) AS arrived_after_newer
+  FROM f a)
+SELECT * FROM j WHERE lag_seconds > 604800 OR arrived_after_newer"""
+
+SET_COMPLETENESS = f"""
+WITH {CURRENT_GRID_CTES},
+sets AS (SELECT DISTINCT publisher, commodity, release FROM sheet_files),
+names AS (SELECT unnest([{_RECIPES}]) AS dataset),
+present AS (SELECT DISTINCT publisher, commodity, release, dataset FROM cur),
+j AS (SELECT s.publisher, s.commodity, s.release, n.dataset, p.dataset IS NOT NULL AS present
+      FROM sets s CROSS JOIN names n
+      LEFT JOIN present p ON p.publisher = s.publisher AND p.commodity = s.commodity
+        AND p.release = s.release AND p.dataset = n.dataset)
+SELECT *, CAST(sum(CAST(present AS INTEGER)) OVER (PARTITION BY publisher, commodity, release) AS INTEGER)
+       AS n_present_in_set
+FROM j"""
+
+REPEATED_SHEET_ROWS = """
+WITH c AS (SELECT file_id, row_no, count(*) AS n FROM sheet_rows GROUP BY ALL)
+SELECT file_id, count(*) FILTER (WHERE n > 1) AS n_repeated_rows, sum(n - 1) AS n_extra
+FROM c GROUP BY file_id HAVING count(*) FILTER (WHERE n > 1) > 0"""
+
+CROP_YEAR_LABELS = f"""
+WITH {CURRENT_GRID_CTES},
+h AS (SELECT file_id, unnest(generate_series(3, len(cells))) AS i, cells FROM grid
+      WHERE row_no = 4 AND dataset IN ('total_production','domestic_consumption',
+                                       'gross_opening_stocks','exports_crop_year')),
+l AS (SELECT cells[i] AS crop_year, count(DISTINCT file_id) AS n_sheets FROM h
+      WHERE cells[i] IS NOT NULL GROUP BY 1)
+SELECT crop_year,
+       CASE WHEN regexp_full_match(substr(crop_year, 1, 4), '[0-9]{{4}}')
+            THEN CAST(substr(crop_year, 1, 4) AS INTEGER) END AS crop_year_beg,
+       CASE WHEN regexp_full_match(substr(crop_year, 1, 4), '[0-9]{{4}}')
+            THEN CAST(substr(crop_year, 1, 4) AS INTEGER) + 1 END AS crop_year_end,
+       n_sheets
+FROM l"""
+
+TIDY_PRODUCER_CALENDAR_EXPORTS = f"""
+WITH {FACTS_CTES}
+SELECT publisher, commodity, release, label AS country, {_year('header')} AS calendar_year,
+       value AS exports_1k_bags, {_kg('value')} AS exports_kg, {_lb('value')} AS exports_lb
+FROM facts WHERE dataset = 'exports_calendar_year' AND role IS NULL"""
+
+TIDY_NONMEMBER_TRADE = f"""
+WITH {FACTS_CTES}
+SELECT publisher, commodity, release, dataset, heading AS region, label AS country,
+       'non-member' AS ico_member, {_year('header')} AS calendar_year,
+       value AS value_1k_bags, {_kg('value')} AS value_kg, {_lb('value')} AS value_lb
+FROM facts WHERE dataset IN ('non_member_imports','non_member_re_exports') AND role IS NULL"""
+
+TIDY_GROWER_PRICES = f"""
+WITH {FACTS_CTES}
+SELECT publisher, commodity, release, label AS country,
+       lower(replace(heading, ' ', '_')) AS indicator_name, {_year('header')} AS calendar_year,
+       value AS price_paid_cents_per_lb, value / 100.0 AS price_paid_dollars_per_lb
+FROM facts WHERE dataset = 'prices_paid_to_growers' AND role IS NULL"""
+
+_INDICATOR_REST = f"""
+ictx AS (SELECT *, max(CASE WHEN row_no = 4 THEN cells END) OVER (PARTITION BY file_id) AS hdr
+         FROM grid WHERE dataset = 'indicator_prices'),
+ibody AS (SELECT *, coalesce(regexp_matches(cells[1], '^[0-9]{{4}}'), false) AS is_year
+          FROM ictx WHERE row_no BETWEEN 5 AND 425 AND list_count(cells) > 0),
+iyear AS (SELECT *, last_value(CASE WHEN is_year THEN row_no END IGNORE NULLS)
+                      OVER (PARTITION BY file_id ORDER BY row_no
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS year_row
+          FROM ibody),
+icells AS (SELECT m.publisher, m.commodity, m.release, m.file_id, m.is_year,
+                  {_year('y.cells[1]')} AS calendar_year, m.cells[1] AS calendar_month,
+                  lower(replace(replace(m.hdr[p + 1], chr(10), ''), ' ', '_')) AS indicator_name,
+                  {_num('m.cells[p + 1]')} AS cents,
+                  {_num('y.cells[p + 1]')} AS cents_ann
+           FROM (SELECT *, unnest(generate_series(1, len(hdr) - 1)) AS p FROM iyear) m
+           LEFT JOIN ibody y ON y.file_id = m.file_id AND y.row_no = m.year_row
+           WHERE m.hdr[p + 1] IS NOT NULL),
+iprices AS (SELECT publisher, commodity, release, calendar_year, calendar_month, indicator_name,
+                   cents AS indicator_price_cents_per_lb, cents / 100.0 AS indicator_price_dollars_per_lb,
+                   cents_ann AS indicator_price_cents_per_lb_ann,
+                   cents_ann / 100.0 AS indicator_price_dollars_per_lb_ann
+            FROM icells WHERE NOT is_year),
+annual AS (SELECT publisher, commodity, release, calendar_year, indicator_name,
+                  indicator_price_cents_per_lb_ann, indicator_price_dollars_per_lb_ann
+           FROM iprices WHERE calendar_month = 'January')"""
+
+INDICATOR_CTES = CURRENT_GRID_CTES + "," + _INDICATOR_REST
+
+TIDY_INDICATOR_PRICES = f"""
+WITH {INDICATOR_CTES}
+SELECT * FROM iprices"""
+
+ANNUAL_INDICATORS = f"""
+WITH {INDICATOR_CTES}
+SELECT * FROM annual"""
+
+BUILD_GROWER_VS_INDICATOR = f"""
+WITH {FACTS_CTES}, {_INDICATOR_REST},
+grower AS (SELECT publisher, commodity, release, label AS country,
+                  lower(replace(heading, ' ', '_')) AS indicator_name, {_year('header')} AS calendar_year,
+                  value AS price_paid_cents_per_lb, value / 100.0 AS price_paid_dollars_per_lb
+           FROM facts WHERE dataset = 'prices_paid_to_growers' AND role IS NULL)
+SELECT g.*, a.indicator_price_cents_per_lb_ann, a.indicator_price_dollars_per_lb_ann
+FROM grower g
+LEFT JOIN annual a USING (publisher, commodity, release, indicator_name, calendar_year)"""
+
+POPULATION_CTES = """
+pbase AS (SELECT DISTINCT ON (loc_id, variant, year) location AS country, year,
+                 pop_jan1 * CAST(1000 AS DOUBLE) AS population_boy,
+                 pop_jul1 * CAST(1000 AS DOUBLE) AS population_mid
+          FROM population_estimates WHERE variant = 'Medium'),
+pcomp AS (SELECT m.composite AS country, b.year,
+                 coalesce(sum(b.population_boy), 0.0) AS population_boy,
+                 coalesce(sum(b.population_mid), 0.0) AS population_mid
+          FROM pbase b JOIN composite_members m ON m.member = b.country GROUP BY ALL),
+pop AS (SELECT * FROM pbase UNION ALL SELECT * FROM pcomp),
+alias AS (SELECT DISTINCT ON (alias_set, name) alias_set, name, population_name FROM name_aliases)"""
+
+POPULATION_DIMENSION = f"""
+WITH {POPULATION_CTES}
+SELECT * FROM pop"""
+
+BUILD_PRODUCER_CROPYEAR = f"""
+WITH {LEDGER_CTES}, {POPULATION_CTES},
+named AS (SELECT l.*, coalesce(a.population_name, l.country) AS join_name FROM ledger l
+          LEFT JOIN alias a ON a.alias_set = 'producer' AND a.name = l.country)
+SELECT n.* EXCLUDE (join_name), b.population_boy AS population_beg, b.population_mid AS population_mid,
+       e.population_boy AS population_end
+FROM named n
+LEFT JOIN pop b ON b.country = n.join_name AND b.year = n.crop_year_beg
+LEFT JOIN pop e ON e.country = n.join_name AND e.year = n.crop_year_end"""
+
+BUILD_EXPORTS_CALYEAR = f"""
+WITH {FACTS_CTES}, {POPULATION_CTES},
+cal AS (SELECT publisher, commodity, release, label AS country, {_year('header')} AS calendar_year,
+               value AS exports_1k_bags, {_kg('value')} AS exports_kg, {_lb('value')} AS exports_lb
+        FROM facts WHERE dataset = 'exports_calendar_year' AND role IS NULL),
+named AS (SELECT c.*, coalesce(a.population_name, c.country) AS join_name FROM cal c
+          LEFT JOIN alias a ON a.alias_set = 'producer' AND a.name = c.country)
+SELECT n.* EXCLUDE (join_name), p.population_boy, p.population_mid
+FROM named n LEFT JOIN pop p ON p.country = n.join_name AND p.year = n.calendar_year"""
+
+TRADE_CTES = FACTS_CTES + f""",
+member AS (SELECT f.publisher, f.commodity, f.release, f.dataset, rm.region, f.label AS country,
+                  {_year('f.header')} AS calendar_year, f.value
+           FROM facts f LEFT JOIN region_map rm ON rm.country = f.label
+           WHERE f.dataset IN ('imports','re_exports') AND (f.role IS NULL OR f.role <> 'exclude')),
+parts AS (SELECT m.*, ce.combined, ce.since_year,
+                 CASE WHEN m.country = ce.first_part THEN 'first'
+                      WHEN m.country = ce.second_part THEN 'second'
+                      WHEN m.country = ce.combined THEN 'combined' END AS role
+          FROM member m JOIN combined_entities ce
+            ON m.country IN (ce.first_part, ce.second_part, ce.combined)),
+yearly AS (SELECT publisher, commodity, release, dataset, combined, calendar_year,
+                  sum(value) FILTER (WHERE role = 'first') AS a,
+                  sum(value) FILTER (WHERE role = 'second') AS b,
+                  max(value) FILTER (WHERE role = 'combined') AS c,
+                  any_value(since_year) AS since_year
+           FROM parts GROUP BY ALL),
+shares AS (SELECT publisher, commodity, release, dataset, combined,
+                  sum(a) FILTER (WHERE calendar_year >= since_year) AS num,
+                  sum(a + b) FILTER (WHERE calendar_year >= since_year AND a IS NOT NULL AND b IS NOT NULL) AS den
+           FROM yearly GROUP BY ALL),
+filled AS (SELECT p.publisher, p.commodity, p.release, p.dataset, p.region, p.country, p.calendar_year,
+                  coalesce(p.value, CASE WHEN p.role = 'first' THEN y.c * (CASE WHEN s.den <> 0 THEN s.num / s.den END)
+                                         ELSE y.c * (1 - (CASE WHEN s.den <> 0 THEN s.num / s.den END)) END) AS value
+           FROM parts p
+           JOIN yearly y USING (publisher, commodity, release, dataset, combined, calendar_year)
+           JOIN shares s USING (publisher, commodity, release, dataset, combined)
+           WHERE p.role IN ('first', 'second')),
+member_split AS (
+  SELECT publisher, commodity, release, dataset, region, country, calendar_year, value FROM member
+  WHERE country NOT IN (SELECT first_part FROM combined_entities UNION SELECT second_part FROM combined_entities
+                        UNION SELECT combined FROM combined_entities)
+  UNION ALL SELECT * FROM filled),
+trade AS (
+  SELECT publisher, commodity, release, dataset, region, country, 'member' AS ico_member, calendar_year,
+         value AS value_1k_bags, {_kg('value')} AS value_kg, {_lb('value')} AS value_lb
+  FROM member_split
+  UNION ALL
+  SELECT publisher, commodity, release, dataset, heading AS region, label AS country,
+         'non-member' AS ico_member, {_year('header')} AS calendar_year,
+         value AS value_1k_bags, {_kg('value')} AS value_kg, {_lb('value')} AS value_lb
+  FROM facts WHERE dataset IN ('non_member_imports','non_member_re_exports') AND role IS NULL)"""
+
+TIDY_MEMBER_TRADE = f"""
+WITH {TRADE_CTES}
+SELECT * FROM trade WHERE ico_member = 'member'"""
+
+COMBINED_ENTITY_SHARE = f"""
+WITH {TRADE_CTES}
+SELECT publisher, commodity, release, dataset, combined,
+       CASE WHEN den <> 0 THEN num / den END AS share
+FROM shares"""
+
+BUILD_IMPORTS_RE_EXPORTS = f"""
+WITH {TRADE_CTES}, {POPULATION_CTES},
+paired AS (
+  SELECT publisher, commodity, release, region, country, ico_member, calendar_year,
+         max(value_1k_bags) FILTER (WHERE dataset IN ('imports','non_member_imports')) AS imports_1k_bags,
+         max(value_kg) FILTER (WHERE dataset IN ('imports','non_member_imports')) AS imports_kg,
+         max(value_lb) FILTER (WHERE dataset IN ('imports','non_member_imports')) AS imports_lb,
+         max(value_1k_bags) FILTER (WHERE dataset IN ('re_exports','non_member_re_exports')) AS re_exports_1k_bags,
+         max(value_kg) FILTER (WHERE dataset IN ('re_exports','non_member_re_exports')) AS re_exports_kg,
+         max(value_lb) FILTER (WHERE dataset IN ('re_exports','non_member_re_exports')) AS re_exports_lb
+  FROM trade GROUP BY ALL),
+named AS (SELECT t.*, coalesce(a.population_name, t.country) AS join_name FROM paired t
+          LEFT JOIN alias a ON a.alias_set = 'importer' AND a.name = t.country)
+SELECT n.* EXCLUDE (join_name), p.population_boy, p.population_mid
+FROM named n LEFT JOIN pop p ON p.country = n.join_name AND p.year = n.calendar_year"""
+
+PRODUCTION_SHARE = f"""
+WITH {PRODUCER_CROP_CTES}
+SELECT publisher, commodity, release, country, crop_year,
+       CASE WHEN sum(value_1k_bags) OVER w <> 0 THEN value_1k_bags / sum(value_1k_bags) OVER w END AS share
+FROM crop WHERE dataset = 'total_production' AND value_1k_bags IS NOT NULL
+WINDOW w AS (PARTITION BY publisher, commodity, release, crop_year)"""
+
+TOP_EXPORTERS_BY_CROP_YEAR = f"""
+WITH {PRODUCER_CROP_CTES},
+e AS (SELECT publisher, commodity, release, crop_year, country, value_1k_bags AS exports_1k_bags,
+             CAST(rank() OVER (PARTITION BY publisher, commodity, release, crop_year
+                               ORDER BY value_1k_bags DESC) AS INTEGER) AS rank
+      FROM crop WHERE dataset = 'exports_crop_year' AND value_1k_bags IS NOT NULL AND country IS NOT NULL)
+SELECT * FROM e WHERE rank <= 5"""
+
+HARVEST_GROUP_BALANCE = f"""
+WITH {LEDGER_CTES}
+SELECT publisher, commodity, release, harvest_group, crop_year,
+       sum(openstock_1k_bags) AS openstock_1k_bags, sum(production_1k_bags) AS production_1k_bags,
+       sum(consumption_1k_bags) AS consumption_1k_bags, sum(exports_1k_bags) AS exports_1k_bags,
+       sum(closestock_1k_bags) AS closestock_1k_bags, count(*) AS n_countries
+FROM ledger GROUP BY ALL"""
+
+STOCK_TO_USE_RATIO = f"""
+WITH {LEDGER_CTES}
+SELECT publisher, commodity, release, country, crop_year,
+       CASE WHEN consumption_1k_bags <> 0 THEN closestock_1k_bags / consumption_1k_bags END AS ratio
+FROM ledger"""
+
+ALIAS_CHAIN_RESOLUTION = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT ON (alias_set, name) alias_set, name, population_name FROM name_aliases),
+walk(alias_set, name, cur, seen, steps, done, cycle) AS (
+  SELECT alias_set, name, name, [name], 0, false, false FROM links
+  UNION ALL
+  SELECT w.alias_set, w.name,
+         CASE WHEN l.name IS NOT NULL AND l.population_name <> w.cur THEN l.population_name ELSE w.cur END,
+         list_append(w.seen, l.population_name),
+         w.steps + CASE WHEN l.name IS NOT NULL AND l.population_name <> w.cur THEN 1 ELSE 0 END,
+         l.name IS NULL OR l.population_name = w.cur OR list_contains(w.seen, l.population_name),
+         l.name IS NOT NULL AND l.population_name <> w.cur AND list_contains(w.seen, l.population_name)
+  FROM walk w LEFT JOIN links l ON l.alias_set = w.alias_set AND l.name = w.cur
+  WHERE NOT w.done)
+SELECT alias_set, name, CASE WHEN cycle THEN NULL ELSE cur END AS final_name, CAST(steps AS INTEGER) AS steps
+FROM walk WHERE done"""
