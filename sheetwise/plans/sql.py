@@ -365,7 +365,7 @@ named AS (SELECT c.*, coalesce(a.population_name, c.country) AS join_name FROM c
 SELECT n.* EXCLUDE (join_name), p.population_boy, p.population_mid
 FROM named n LEFT JOIN pop p ON p.country = n.join_name AND p.year = n.calendar_year"""
 
-TRADE_CTES = FACTS_CTES + f""",
+TRADE_CTES = PRODUCER_CROP_CTES + f""",
 member AS (SELECT f.publisher, f.commodity, f.release, f.dataset, rm.region, f.label AS country,
                   {_year('f.header')} AS calendar_year, f.value
            FROM facts f LEFT JOIN region_map rm ON rm.country = f.label
@@ -479,3 +479,235 @@ walk(alias_set, name, cur, seen, steps, done, cycle) AS (
   WHERE NOT w.done)
 SELECT alias_set, name, CASE WHEN cycle THEN NULL ELSE cur END AS final_name, CAST(steps AS INTEGER) AS steps
 FROM walk WHERE done"""
+
+HEADING_FILL_DOWN = f"""
+WITH {CURRENT_GRID_CTES},
+ctx AS (SELECT *, max(row_no) OVER (PARTITION BY file_id) AS last_row, {_FAMILY} AS family FROM grid
+        WHERE dataset IN ('total_production','domestic_consumption','gross_opening_stocks',
+                          'exports_crop_year','exports_calendar_year','non_member_imports',
+                          'non_member_re_exports','prices_paid_to_growers')),
+body AS (SELECT *, {_strip('cells[1]')} AS label FROM ctx
+         WHERE row_no >= 5 AND row_no <= last_row - 1 AND list_count(cells) > 0),
+rules AS (SELECT DISTINCT ON (family, label) family, label, role FROM label_rules),
+roled AS (SELECT b.*, r.role FROM body b LEFT JOIN rules r ON r.family = b.family AND r.label = b.label)
+SELECT publisher, commodity, release, dataset, row_no, label,
+       last_value(CASE WHEN role = 'heading' THEN label END IGNORE NULLS)
+         OVER (PARTITION BY file_id ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS heading
+FROM roled
+QUALIFY role IS NULL OR role <> 'heading'"""
+
+SHEET_LAYOUT_PROFILE = f"""
+WITH {CURRENT_GRID_CTES},
+hdr AS (SELECT file_id, list_filter(cells[2:], lambda x: x IS NOT NULL) AS h FROM grid WHERE row_no = 4),
+yrs AS (SELECT file_id, len(h) AS header_cells,
+               list_transform(list_filter(h, lambda x: regexp_matches(x, '^[0-9]{{4}}')),
+                              lambda x: CAST(substr(x, 1, 4) AS INTEGER)) AS y FROM hdr),
+prof AS (SELECT file_id, count(*) AS n_rows, max(row_no) AS last_row, max(len(cells)) AS max_width,
+                count(*) FILTER (WHERE list_count(cells) = 0) AS blank_rows
+         FROM grid GROUP BY file_id)
+SELECT w.file_id, w.dataset, coalesce(p.n_rows, 0) AS n_rows, p.last_row,
+       coalesce(y.header_cells, 0) AS header_cells, p.max_width,
+       list_min(y.y) AS first_year, list_max(y.y) AS last_year, coalesce(p.blank_rows, 0) AS blank_rows
+FROM win w LEFT JOIN prof p USING (file_id) LEFT JOIN yrs y USING (file_id)"""
+
+REVISION_CELL_CHANGES = """
+WITH ranked AS (SELECT file_id, path, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rk,
+                       count(*) OVER (PARTITION BY path) AS n FROM sheet_files),
+pair AS (SELECT * FROM ranked WHERE n >= 2 AND rk <= 2),
+ids AS (SELECT path, max(file_id) FILTER (WHERE rk = 2) AS old_file_id,
+               max(file_id) FILTER (WHERE rk = 1) AS new_file_id FROM pair GROUP BY path),
+rows AS (SELECT DISTINCT ON (file_id, row_no) file_id, row_no, cells FROM sheet_rows),
+cells AS (SELECT p.path, p.rk, r.row_no, i - 1 AS position, r.cells[i] AS value
+          FROM pair p JOIN rows r USING (file_id), unnest(generate_series(1, len(r.cells))) AS t(i)),
+both_sides AS (SELECT path, row_no, position,
+                      max(CASE WHEN rk = 2 THEN coalesce(value, chr(0)) END) AS o,
+                      max(CASE WHEN rk = 1 THEN coalesce(value, chr(0)) END) AS nw
+               FROM cells GROUP BY ALL)
+SELECT b.path, i.old_file_id, i.new_file_id, b.row_no, CAST(b.position AS INTEGER) AS position,
+       nullif(b.o, chr(0)) AS old_value, nullif(b.nw, chr(0)) AS new_value
+FROM both_sides b JOIN ids i USING (path)
+WHERE nullif(b.o, chr(0)) IS DISTINCT FROM nullif(b.nw, chr(0))"""
+
+EXPORTS_CROP_VS_CALENDAR = f"""
+WITH {PRODUCER_CROP_CTES},
+a AS (SELECT publisher, commodity, release, country, crop_year_beg AS year, value_1k_bags AS v
+      FROM crop WHERE dataset = 'exports_crop_year'),
+b AS (SELECT publisher, commodity, release, label AS country, {_year('header')} AS year, value AS v
+      FROM facts WHERE dataset = 'exports_calendar_year' AND role IS NULL),
+u AS (SELECT *, 1 AS side FROM a UNION ALL SELECT *, 2 AS side FROM b)
+SELECT publisher, commodity, release, country, year,
+       max(v) FILTER (WHERE side = 1) AS crop_year_exports_1k_bags,
+       max(v) FILTER (WHERE side = 2) AS calendar_exports_1k_bags,
+       max(v) FILTER (WHERE side = 1) - max(v) FILTER (WHERE side = 2) AS difference
+FROM u GROUP BY ALL"""
+
+SHEET_TOTAL_CHECK = f"""
+WITH {FACTS_CTES},
+f AS (SELECT * FROM facts WHERE dataset IN ('total_production','domestic_consumption',
+                                            'gross_opening_stocks','exports_crop_year','exports_calendar_year')),
+tot AS (SELECT file_id, position, arg_min(value, row_no) AS reported, true AS has_total
+        FROM f WHERE label = 'Total' GROUP BY ALL),
+mem AS (SELECT publisher, commodity, release, dataset, file_id, position, header,
+               coalesce(sum(value) FILTER (WHERE role IS NULL), 0.0) AS members_sum
+        FROM f GROUP BY ALL)
+SELECT m.publisher, m.commodity, m.release, m.dataset, m.header, t.reported, m.members_sum,
+       t.reported - m.members_sum AS difference
+FROM mem m JOIN tot t USING (file_id, position)"""
+
+INDICATOR_ANNUAL_VS_MONTHS = f"""
+WITH {INDICATOR_CTES},
+g AS (SELECT publisher, commodity, release, indicator_name, calendar_year,
+             bool_or(is_year) AS has_year,
+             first(cents) FILTER (WHERE is_year) AS published,
+             count(cents) FILTER (WHERE NOT is_year) AS n_months,
+             avg(cents) FILTER (WHERE NOT is_year) AS monthly_mean
+      FROM icells GROUP BY ALL)
+SELECT publisher, commodity, release, indicator_name, calendar_year, published, n_months, monthly_mean,
+       published - monthly_mean AS difference
+FROM g WHERE has_year"""
+
+UNMAPPED_MEMBER_REGIONS = f"""
+WITH {TRADE_CTES}
+SELECT DISTINCT publisher, commodity, release, dataset, country FROM trade
+WHERE ico_member = 'member' AND region IS NULL"""
+
+ENTITY_CROSSWALK = f"""
+WITH {TRADE_CTES}, {POPULATION_CTES},
+names AS (SELECT DISTINCT 'producer' AS alias_set, country FROM crop WHERE country IS NOT NULL
+          UNION SELECT 'producer', label FROM facts WHERE dataset = 'exports_calendar_year'
+                                                  AND role IS NULL AND label IS NOT NULL
+          UNION SELECT 'importer', country FROM trade WHERE country IS NOT NULL)
+SELECT n.alias_set, n.country, coalesce(a.population_name, n.country) AS join_name, a.name IS NOT NULL AS aliased
+FROM names n LEFT JOIN alias a ON a.alias_set = n.alias_set AND a.name = n.country"""
+
+INDICATOR_NAME_MATCHING = f"""
+WITH {FACTS_CTES}, {_INDICATOR_REST},
+g AS (SELECT DISTINCT publisher, commodity, release, lower(replace(heading, ' ', '_')) AS indicator_name
+      FROM facts WHERE dataset = 'prices_paid_to_growers' AND role IS NULL),
+i AS (SELECT DISTINCT publisher, commodity, release, indicator_name FROM iprices),
+u AS (SELECT *, 1 AS side FROM i UNION ALL SELECT *, 2 AS side FROM g)
+SELECT publisher, commodity, release, indicator_name, bool_or(side = 1) AS in_indicators,
+       bool_or(side = 2) AS in_growers
+FROM u GROUP BY ALL"""
+
+GROWER_PRICE_SUMMARY = f"""
+WITH g AS ({BUILD_GROWER_VS_INDICATOR})
+SELECT publisher, commodity, release, indicator_name, calendar_year,
+       count(price_paid_cents_per_lb) AS n_countries, avg(price_paid_cents_per_lb) AS mean_cents,
+       max(indicator_price_cents_per_lb_ann) AS indicator_cents_ann
+FROM g GROUP BY ALL"""
+
+GROWER_SHARE_OF_INDICATOR = f"""
+WITH g AS ({BUILD_GROWER_VS_INDICATOR})
+SELECT publisher, commodity, release, country, indicator_name, calendar_year,
+       CASE WHEN indicator_price_cents_per_lb_ann <> 0
+            THEN price_paid_cents_per_lb / indicator_price_cents_per_lb_ann END AS share
+FROM g"""
+
+REGIONAL_TRADE_BALANCE = f"""
+WITH t AS ({BUILD_IMPORTS_RE_EXPORTS})
+SELECT publisher, commodity, release, ico_member, region, calendar_year,
+       sum(imports_1k_bags) AS imports_1k_bags, sum(re_exports_1k_bags) AS re_exports_1k_bags,
+       sum(imports_1k_bags) - coalesce(sum(re_exports_1k_bags), 0.0) AS net_imports_1k_bags
+FROM t GROUP BY ALL"""
+
+NET_IMPORTS_PER_CAPITA = f"""
+WITH t AS ({BUILD_IMPORTS_RE_EXPORTS})
+SELECT publisher, commodity, release, ico_member, country, calendar_year,
+       CASE WHEN population_mid <> 0
+            THEN (imports_kg - coalesce(re_exports_kg, 0.0)) / population_mid END AS kg_per_person
+FROM t"""
+
+PER_CAPITA_CONSUMPTION = f"""
+WITH t AS ({BUILD_PRODUCER_CROPYEAR})
+SELECT publisher, commodity, release, country, crop_year, consumption_kg, population_mid,
+       CASE WHEN population_mid <> 0 THEN consumption_kg / population_mid END AS kg_per_person
+FROM t"""
+
+LATEST_RELEASE_LEDGER = f"""
+WITH t AS ({BUILD_PRODUCER_CROPYEAR})
+SELECT publisher, commodity, release AS latest_release, country, crop_year,
+       closestock_1k_bags, imports_1k_bags, stock_adj_1k_bags
+FROM t QUALIFY release = max(release) OVER (PARTITION BY publisher, commodity)"""
+
+INDICATOR_MONTHLY_CHANGE = f"""
+WITH {INDICATOR_CTES},
+m AS (SELECT *, list_position(['january','february','march','april','may','june','july','august',
+                               'september','october','november','december'],
+                              lower({_strip('calendar_month')})) AS month
+      FROM iprices)
+SELECT publisher, commodity, release, indicator_name, calendar_year, month,
+       CASE WHEN lag(indicator_price_cents_per_lb) OVER w <> 0
+            THEN indicator_price_cents_per_lb / lag(indicator_price_cents_per_lb) OVER w - 1 END AS change
+FROM m WHERE month IS NOT NULL
+WINDOW w AS (PARTITION BY publisher, commodity, release, indicator_name ORDER BY calendar_year, month)"""
+
+PRODUCTION_ROLLING_MEAN = f"""
+WITH {PRODUCER_CROP_CTES}
+SELECT publisher, commodity, release, country, crop_year_beg,
+       avg(value_1k_bags) OVER (PARTITION BY publisher, commodity, release, country ORDER BY crop_year_beg
+                                RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS mean_3y
+FROM crop WHERE dataset = 'total_production' AND country IS NOT NULL"""
+
+HARVEST_GROUP_CHANGES = f"""
+WITH {PRODUCER_CROP_CTES},
+g AS (SELECT publisher, commodity, country,
+             count(DISTINCT harvest_group) + max(CASE WHEN harvest_group IS NULL THEN 1 ELSE 0 END) AS n_groups,
+             min(release) AS first_release, max(release) AS last_release
+      FROM crop WHERE dataset = 'total_production' AND country IS NOT NULL GROUP BY ALL)
+SELECT * FROM g WHERE n_groups >= 2"""
+
+CONSUMPTION_TREND_FIT = f"""
+WITH {PRODUCER_CROP_CTES}
+SELECT publisher, commodity, release, country,
+       regr_slope(value_1k_bags, CAST(crop_year_beg AS DOUBLE)) AS slope,
+       regr_intercept(value_1k_bags, CAST(crop_year_beg AS DOUBLE)) AS intercept,
+       count(*) AS n_points
+FROM crop WHERE dataset = 'domestic_consumption' AND country IS NOT NULL AND value_1k_bags IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 3"""
+
+UNMATCHED_POPULATION_NAMES = f"""
+WITH {TRADE_CTES}, {POPULATION_CTES},
+ledger_names AS (SELECT DISTINCT country FROM crop WHERE dataset = 'gross_opening_stocks'),
+cal_names AS (SELECT DISTINCT label AS country FROM facts WHERE dataset = 'exports_calendar_year' AND role IS NULL),
+trade_names AS (SELECT DISTINCT country FROM trade),
+named AS (SELECT 'producer_cropyear' AS table_name, country, 'producer' AS alias_set FROM ledger_names
+          UNION ALL SELECT 'exports_calyear', country, 'producer' FROM cal_names
+          UNION ALL SELECT 'imports_re_exports', country, 'importer' FROM trade_names),
+j AS (SELECT n.table_name, n.country, coalesce(a.population_name, n.country) AS join_name FROM named n
+      LEFT JOIN alias a ON a.alias_set = n.alias_set AND a.name = n.country WHERE n.country IS NOT NULL)
+SELECT DISTINCT * FROM j WHERE join_name NOT IN (SELECT country FROM pop WHERE country IS NOT NULL)"""
+
+FACT_CTES = TRADE_CTES + """,
+all_facts AS (
+  SELECT c.publisher, c.commodity, c.release, c.dataset, c.country, c.crop_year AS period,
+         c.value_1k_bags FROM crop c
+  UNION ALL
+  SELECT publisher, commodity, release, dataset, country, CAST(calendar_year AS VARCHAR), value_1k_bags
+  FROM trade)"""
+
+VALUE_COVERAGE = f"""
+WITH {FACT_CTES}
+SELECT publisher, commodity, release, dataset, period, count(*) AS n_rows, count(value_1k_bags) AS n_values,
+       count(DISTINCT country) AS n_countries
+FROM all_facts GROUP BY ALL"""
+
+RELEASE_VALUE_CHANGES = f"""
+WITH {FACT_CTES},
+l AS (SELECT publisher, commodity, dataset, country, period, release, value_1k_bags,
+             lag(release) OVER w AS prev_release, lag(value_1k_bags) OVER w AS prev_value_1k_bags
+      FROM all_facts
+      WINDOW w AS (PARTITION BY publisher, commodity, dataset, country, period ORDER BY release))
+SELECT * FROM l WHERE prev_release IS NOT NULL AND value_1k_bags IS DISTINCT FROM prev_value_1k_bags"""
+
+COMBINED_SPLIT_AUDIT = f"""
+WITH {TRADE_CTES},
+outs AS (SELECT publisher, commodity, release, dataset, calendar_year,
+                max(value) FILTER (WHERE role = 'first') AS first_out,
+                max(value) FILTER (WHERE role = 'second') AS second_out
+         FROM (SELECT f.*, CASE WHEN f.country = ce.first_part THEN 'first' ELSE 'second' END AS role
+               FROM filled f JOIN combined_entities ce ON f.country IN (ce.first_part, ce.second_part))
+         GROUP BY ALL)
+SELECT y.publisher, y.commodity, y.release, y.dataset, y.calendar_year,
+       y.c AS combined, y.a AS first_reported, y.b AS second_reported, o.first_out, o.second_out
+FROM yearly y LEFT JOIN outs o USING (publisher, commodity, release, dataset, calendar_year)"""

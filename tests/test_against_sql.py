@@ -16,6 +16,13 @@ CHECKED = [
     "build_exports_calyear", "build_imports_re_exports", "build_grower_vs_indicator",
     "production_share", "top_exporters_by_crop_year", "harvest_group_balance",
     "stock_to_use_ratio", "alias_chain_resolution",
+    "heading_fill_down", "sheet_layout_profile", "revision_cell_changes", "exports_crop_vs_calendar",
+    "sheet_total_check", "indicator_annual_vs_months", "unmapped_member_regions", "entity_crosswalk",
+    "indicator_name_matching", "grower_price_summary", "grower_share_of_indicator",
+    "regional_trade_balance", "net_imports_per_capita", "per_capita_consumption",
+    "latest_release_ledger", "indicator_monthly_change", "production_rolling_mean",
+    "harvest_group_changes", "consumption_trend_fit", "unmatched_population_names",
+    "value_coverage", "release_value_changes", "combined_split_audit",
 ]
 
 
