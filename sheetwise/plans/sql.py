@@ -92,7 +92,7 @@ crop AS (SELECT publisher, commodity, release, dataset, label AS country,
                 header AS crop_year,
                 CASE WHEN regexp_full_match(substr(header, 1, 4), '[0-9]{{4}}')
                      THEN CAST(substr(header, 1, 4) AS INTEGER) END AS crop_year_beg,
-                value AS value_1k_bags
+                value AS value_1k_bags, file_id
          FROM facts
          WHERE dataset IN ('total_production','domestic_consumption','gross_opening_stocks',
                            'exports_crop_year') AND role IS NULL)"""
@@ -191,7 +191,7 @@ ctx AS (SELECT *, max(row_no) OVER (PARTITION BY file_id) AS last_row,
                max(CASE WHEN row_no = 4 THEN cells END) OVER (PARTITION BY file_id) AS hdr
         FROM grid),
 body AS (SELECT * FROM ctx WHERE row_no >= 5 AND row_no <= last_row - 1 AND list_count(cells) > 0)
-SELECT publisher, commodity, release, dataset, row_no, p AS position,
+SELECT publisher, commodity, release, dataset, row_no, CAST(p AS INTEGER) AS position,
        {_strip('cells[1]')} AS label, hdr[p + 1] AS header, cells[p + 1] AS raw_value
 FROM (SELECT *, unnest(generate_series(1, len(hdr) - 1)) AS p FROM body)
 WHERE hdr[p + 1] IS NOT NULL"""
@@ -200,7 +200,7 @@ QUARANTINE_BAD_CELLS = f"""
 WITH {CURRENT_GRID_CTES},
 ctx AS (SELECT *, max(CASE WHEN row_no = 4 THEN cells END) OVER (PARTITION BY file_id) AS hdr
         FROM grid WHERE dataset IN ({_RECIPES})),
-cells AS (SELECT file_id, dataset, row_no, p AS position, cells[p + 1] AS raw_value
+cells AS (SELECT file_id, dataset, row_no, CAST(p AS INTEGER) AS position, cells[p + 1] AS raw_value
           FROM (SELECT *, unnest(generate_series(1, len(hdr) - 1)) AS p FROM ctx WHERE row_no >= 5)
           WHERE hdr[p + 1] IS NOT NULL)
 SELECT * FROM cells
@@ -245,7 +245,7 @@ FROM j"""
 
 REPEATED_SHEET_ROWS = """
 WITH c AS (SELECT file_id, row_no, count(*) AS n FROM sheet_rows GROUP BY ALL)
-SELECT file_id, count(*) FILTER (WHERE n > 1) AS n_repeated_rows, sum(n - 1) AS n_extra
+SELECT file_id, count(*) FILTER (WHERE n > 1) AS n_repeated_rows, CAST(sum(n - 1) AS BIGINT) AS n_extra
 FROM c GROUP BY file_id HAVING count(*) FILTER (WHERE n > 1) > 0"""
 
 CROP_YEAR_LABELS = f"""
@@ -367,7 +367,7 @@ FROM named n LEFT JOIN pop p ON p.country = n.join_name AND p.year = n.calendar_
 
 TRADE_CTES = PRODUCER_CROP_CTES + f""",
 member AS (SELECT f.publisher, f.commodity, f.release, f.dataset, rm.region, f.label AS country,
-                  {_year('f.header')} AS calendar_year, f.value
+                  {_year('f.header')} AS calendar_year, f.value, f.file_id
            FROM facts f LEFT JOIN region_map rm ON rm.country = f.label
            WHERE f.dataset IN ('imports','re_exports') AND (f.role IS NULL OR f.role <> 'exclude')),
 parts AS (SELECT m.*, ce.combined, ce.since_year,
@@ -388,29 +388,30 @@ shares AS (SELECT publisher, commodity, release, dataset, combined,
            FROM yearly GROUP BY ALL),
 filled AS (SELECT p.publisher, p.commodity, p.release, p.dataset, p.region, p.country, p.calendar_year,
                   coalesce(p.value, CASE WHEN p.role = 'first' THEN y.c * (CASE WHEN s.den <> 0 THEN s.num / s.den END)
-                                         ELSE y.c * (1 - (CASE WHEN s.den <> 0 THEN s.num / s.den END)) END) AS value
+                                         ELSE y.c * (1 - (CASE WHEN s.den <> 0 THEN s.num / s.den END)) END) AS value,
+                  p.file_id
            FROM parts p
            JOIN yearly y USING (publisher, commodity, release, dataset, combined, calendar_year)
            JOIN shares s USING (publisher, commodity, release, dataset, combined)
            WHERE p.role IN ('first', 'second')),
 member_split AS (
-  SELECT publisher, commodity, release, dataset, region, country, calendar_year, value FROM member
+  SELECT publisher, commodity, release, dataset, region, country, calendar_year, value, file_id FROM member
   WHERE country NOT IN (SELECT first_part FROM combined_entities UNION SELECT second_part FROM combined_entities
                         UNION SELECT combined FROM combined_entities)
   UNION ALL SELECT * FROM filled),
 trade AS (
   SELECT publisher, commodity, release, dataset, region, country, 'member' AS ico_member, calendar_year,
-         value AS value_1k_bags, {_kg('value')} AS value_kg, {_lb('value')} AS value_lb
+         value AS value_1k_bags, {_kg('value')} AS value_kg, {_lb('value')} AS value_lb, file_id
   FROM member_split
   UNION ALL
   SELECT publisher, commodity, release, dataset, heading AS region, label AS country,
          'non-member' AS ico_member, {_year('header')} AS calendar_year,
-         value AS value_1k_bags, {_kg('value')} AS value_kg, {_lb('value')} AS value_lb
+         value AS value_1k_bags, {_kg('value')} AS value_kg, {_lb('value')} AS value_lb, file_id
   FROM facts WHERE dataset IN ('non_member_imports','non_member_re_exports') AND role IS NULL)"""
 
 TIDY_MEMBER_TRADE = f"""
 WITH {TRADE_CTES}
-SELECT * FROM trade WHERE ico_member = 'member'"""
+SELECT * EXCLUDE (file_id) FROM trade WHERE ico_member = 'member'"""
 
 COMBINED_ENTITY_SHARE = f"""
 WITH {TRADE_CTES}
@@ -502,7 +503,7 @@ hdr AS (SELECT file_id, list_filter(cells[2:], lambda x: x IS NOT NULL) AS h FRO
 yrs AS (SELECT file_id, len(h) AS header_cells,
                list_transform(list_filter(h, lambda x: regexp_matches(x, '^[0-9]{{4}}')),
                               lambda x: CAST(substr(x, 1, 4) AS INTEGER)) AS y FROM hdr),
-prof AS (SELECT file_id, count(*) AS n_rows, max(row_no) AS last_row, max(len(cells)) AS max_width,
+prof AS (SELECT file_id, count(*) AS n_rows, max(row_no) AS last_row, CAST(max(len(cells)) AS INTEGER) AS max_width,
                 count(*) FILTER (WHERE list_count(cells) = 0) AS blank_rows
          FROM grid GROUP BY file_id)
 SELECT w.file_id, w.dataset, coalesce(p.n_rows, 0) AS n_rows, p.last_row,
@@ -681,9 +682,9 @@ SELECT DISTINCT * FROM j WHERE join_name NOT IN (SELECT country FROM pop WHERE c
 FACT_CTES = TRADE_CTES + """,
 all_facts AS (
   SELECT c.publisher, c.commodity, c.release, c.dataset, c.country, c.crop_year AS period,
-         c.value_1k_bags FROM crop c
+         c.value_1k_bags, c.file_id FROM crop c
   UNION ALL
-  SELECT publisher, commodity, release, dataset, country, CAST(calendar_year AS VARCHAR), value_1k_bags
+  SELECT publisher, commodity, release, dataset, country, CAST(calendar_year AS VARCHAR), value_1k_bags, file_id
   FROM trade)"""
 
 VALUE_COVERAGE = f"""
@@ -698,7 +699,8 @@ l AS (SELECT publisher, commodity, dataset, country, period, release, value_1k_b
              lag(release) OVER w AS prev_release, lag(value_1k_bags) OVER w AS prev_value_1k_bags
       FROM all_facts
       WINDOW w AS (PARTITION BY publisher, commodity, dataset, country, period ORDER BY release))
-SELECT * FROM l WHERE prev_release IS NOT NULL AND value_1k_bags IS DISTINCT FROM prev_value_1k_bags"""
+SELECT publisher, commodity, dataset, country, period, release, prev_release, value_1k_bags, prev_value_1k_bags
+FROM l WHERE prev_release IS NOT NULL AND value_1k_bags IS DISTINCT FROM prev_value_1k_bags"""
 
 COMBINED_SPLIT_AUDIT = f"""
 WITH {TRADE_CTES},
@@ -711,3 +713,11 @@ outs AS (SELECT publisher, commodity, release, dataset, calendar_year,
 SELECT y.publisher, y.commodity, y.release, y.dataset, y.calendar_year,
        y.c AS combined, y.a AS first_reported, y.b AS second_reported, o.first_out, o.second_out
 FROM yearly y LEFT JOIN outs o USING (publisher, commodity, release, dataset, calendar_year)"""
+
+UPSERT_REVISED_FACTS = f"""
+WITH {FACT_CTES}
+SELECT publisher, commodity, release, dataset, country, period, value_1k_bags, file_id FROM all_facts"""
+
+# The same facts from the deliveries that had landed by the given moment.
+FACTS_AS_OF = UPSERT_REVISED_FACTS.replace(
+    "FROM sheet_files)", "FROM sheet_files WHERE landed_at <= TIMESTAMP '2022-06-30 00:00:00')", 1)

@@ -22,7 +22,7 @@ CHECKED = [
     "regional_trade_balance", "net_imports_per_capita", "per_capita_consumption",
     "latest_release_ledger", "indicator_monthly_change", "production_rolling_mean",
     "harvest_group_changes", "consumption_trend_fit", "unmatched_population_names",
-    "value_coverage", "release_value_changes", "combined_split_audit",
+    "value_coverage", "release_value_changes", "combined_split_audit", "facts_as_of",
 ]
 
 
