@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwise.functions.numbers import round_even
+from sheetwise.functions.numbers import mass_units, round_even
 
 SET_KEYS = ["publisher", "commodity", "release"]
 UNITS = ("1k_bags", "kg", "lb")
@@ -45,12 +45,15 @@ def align_measures(crop_facts: DataFrame) -> DataFrame:
     aggs = []
     for measure, dataset in MEASURE_DATASETS.items():
         is_ds = F.col("dataset") == dataset
-        for u in UNITS:
-            aggs.append(F.first(F.when(is_ds, F.col(f"value_{u}")), ignorenulls=True)
-                        .alias(f"{measure}_{u}"))
+        aggs.append(F.first(F.when(is_ds, F.col("value_1k_bags")), ignorenulls=True).alias(measure))
     aggs.append(F.max((F.col("dataset") == MEASURE_DATASETS["openstock"]).cast("int")).alias("_has_open"))
     aligned = keyed.groupBy(*SET_KEYS, *LEDGER_KEYS).agg(*aggs)
-    return aligned.filter(F.col("_has_open") == 1).drop("_has_open")
+    aligned = aligned.filter(F.col("_has_open") == 1).drop("_has_open")
+    # Only the base unit is shuffled; kg and lb are exact functions of it.
+    units = {}
+    for measure in MEASURE_DATASETS:
+        units.update(mass_units(F.col(measure), measure))
+    return aligned.withColumns(units)
 
 
 def balance(aligned: DataFrame) -> DataFrame:
@@ -90,9 +93,10 @@ def roll_forward(ledger: DataFrame) -> DataFrame:
     """Project stocks by carrying each closing stock into the next year's opening.
 
     ``close = max(0, open + production - consumption - exports)`` with nulls
-    as 0 is a running sum reset at zero, which has no closed form as a plain
-    window aggregate; each (set, country) series is a few dozen crop years,
-    so it is rolled in a grouped pandas function, one series per call.
+    as 0 is a running sum floored at zero.  Its closed form (running sum
+    minus the running minimum) rounds differently from the year-by-year
+    recursion, so the recursion itself is run: each (set, country) series
+    is a few dozen crop years, rolled in one grouped pandas call.
     """
     import pandas as pd
 

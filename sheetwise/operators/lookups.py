@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``limit`` rows.
 
     Meant for the lookup tables, whose size does not grow with the sheets;
-    the count is a single cheap job over a small table.
+    the count is a single cheap job over a small table, remembered for the
+    same plan over the same files.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    if key not in _checked:
+        _checked[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _checked[key] else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -52,10 +59,11 @@ def enrich_by_year(df: DataFrame, population: DataFrame, entity: str, year: str,
     ``columns`` maps output names to population columns.  Join keys are not
     required to be unique, as in the population source.
     """
-    dim = population.select(
-        F.col("country").alias("_pop_country"),
-        F.col("year").alias("_pop_year"),
-        *[F.col(src).alias(dst) for dst, src in columns.items()],
-    )
-    cond = (df[entity] == dim["_pop_country"]) & (df[year] == dim["_pop_year"])
-    return df.join(dim, cond, "left").drop("_pop_country", "_pop_year")
+    # Every call joins the same projection of the dimension, so repeated
+    # joins in one plan share a single broadcast.
+    name = f"_pop_{uuid.uuid4().hex[:8]}"
+    dim = population.select("country", "year", "population_boy", "population_mid").alias(name)
+    cond = (F.col(f"{name}.country") == df[entity]) & (F.col(f"{name}.year") == df[year])
+    j = df.join(dim, cond, "left")
+    return j.select(*[df[c] for c in df.columns],
+                    *[F.col(f"{name}.{src}").alias(dst) for dst, src in columns.items()])

@@ -56,8 +56,9 @@ class Inputs(Tables):
 
     @cached_property
     def population(self) -> DataFrame:
+        """The population dimension, kept in memory: it is small and joined more than once."""
         dim = entities.population_dimension(self.population_estimates, self.composite_members)
-        return bounded_broadcast(dim)
+        return bounded_broadcast(dim.cache())
 
     @cached_property
     def producer_crop(self) -> DataFrame:
@@ -174,12 +175,12 @@ def pair_flows(trade: DataFrame) -> DataFrame:
     """
     imports = F.col("dataset").isin("imports", "non_member_imports")
     keys = SET_KEYS + ["region", "country", "ico_member", "calendar_year"]
-    aggs = []
-    for is_flow, prefix in ((imports, "imports"), (~imports, "re_exports")):
-        for u in ledger.UNITS:
-            aggs.append(F.first(F.when(is_flow, F.col(f"value_{u}")), ignorenulls=True)
-                        .alias(f"{prefix}_{u}"))
-    return trade.groupBy(*keys).agg(*aggs)
+    aggs = [F.first(F.when(is_flow, F.col("value_1k_bags")), ignorenulls=True).alias(prefix)
+            for is_flow, prefix in ((imports, "imports"), (~imports, "re_exports"))]
+    paired = trade.groupBy(*keys).agg(*aggs)
+    # Only the base unit is shuffled; kg and lb are exact functions of it.
+    return paired.withColumns({**mass_units(F.col("imports"), "imports"),
+                               **mass_units(F.col("re_exports"), "re_exports")})
 
 
 def imports_re_exports(trade: DataFrame, population: DataFrame, aliases: DataFrame) -> DataFrame:
