@@ -135,3 +135,37 @@ class Tables:
     @cached_property
     def label_rules(self) -> DataFrame:
         return self._read("label_rules").dropDuplicates(["family", "label"])
+
+
+# Columns of a demographic-indicators CSV and the population_estimates column each becomes.
+POPULATION_CSV_COLUMNS = {
+    "LocID": "loc_id",
+    "Location": "location",
+    "ISO3_code": "iso3_code",
+    "LocTypeName": "loc_type",
+    "Variant": "variant",
+    "Time": "year",
+    "TPopulation1Jan": "pop_jan1",
+    "TPopulation1July": "pop_jul1",
+    "MedianAgePop": "median_age",
+}
+
+
+def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Population estimates from a wide demographic-indicators CSV with a header row.
+
+    Only the named columns are kept, selected by name (the file has dozens
+    more, in an order that changes between editions), then cast leniently;
+    a column the file lacks becomes null.  The result has the schema of
+    ``population_estimates``.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    present = set(raw.columns)
+    cols = []
+    for src, dst in POPULATION_CSV_COLUMNS.items():
+        field = POPULATION_ESTIMATES[dst]
+        c = F.col(f"`{src}`").try_cast(field.dataType) if src in present else F.lit(None).cast(field.dataType)
+        cols.append(c.alias(dst))
+    return raw.select(*cols)
