@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetwise.functions.numbers import to_number
-from sheetwise.functions.text import DATASET_FAMILY, dataset_family, strip_label
+from sheetwise.functions.text import dataset_family, strip_label
 
 HEADER_ROW = 4
 BODY_FIRST_ROW = 5
@@ -134,6 +134,3 @@ def sheet_values(body: DataFrame) -> DataFrame:
     """Melted body with ``value``: the cell read as a decimal number, else null."""
     return melt_body(body).withColumn("value", to_number(F.col("raw_value")))
 
-
-def family_of(datasets: list[str] | tuple[str, ...]) -> set[str]:
-    return {DATASET_FAMILY[d] for d in datasets if d in DATASET_FAMILY}

@@ -14,7 +14,6 @@ from sheetwise.functions.text import PRODUCER_CROP_DATASETS
 from sheetwise.operators.lookups import bounded_broadcast
 
 SET_KEYS = ["publisher", "commodity", "release"]
-FACT_COLUMNS = SET_KEYS + ["dataset", "country", "period", "value_1k_bags", "file_id"]
 
 
 def facts_from_tagged(tagged: DataFrame) -> DataFrame:
