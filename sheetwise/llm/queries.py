@@ -8,17 +8,31 @@ each answer).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwise.llm import decontamination, personal_data, quality, sharding, simhash, toxicity
+from sheetwise.llm import (decontamination, language_model, neighbours, personal_data, quality, sharding, simhash,
+                           tokenization, toxicity, warc)
 from sheetwise.llm.labelled import in_fold
+from sheetwise.session import run_folder
 
 #: Labels of one in this many documents are kept from training.
 HELD_OUT_FOLDS = 5
 SHARDS = 40
 
 
+#: The vocabulary in the folder that the environment variable TOKENIZER_DIR names.
+VOCABULARY = "piece_bpe_32k.model"
+
+
+def read_vocabulary(path: str | None = None) -> bytes:
+    """The content of a SentencePiece model file."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+        return file.read()
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -87,3 +101,44 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in COUNTED),
         F.sha2(listed(of(*COUNTED)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text again."""
+    model = read_vocabulary(vocabulary)
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_key"))
+    rows = tokenization.decode(tokenization.encode(docs, model, keep=["doc_id", "_key"]), model)
+    return rows.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), "tokens",
+                       (F.xxhash64("decoded") == F.col("_key")).alias("lossless"))
+
+
+#: Documents of this remainder of seven aren't learned from when texts are scored.
+SCORED_FOLDS, SCORED_FOLD = 7, 2
+
+
+def document_likelihood(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The log10 probability of every document under subword pieces and under plain word counts."""
+    held_out = in_fold(SCORED_FOLDS, SCORED_FOLD)
+    rows = language_model.score_documents(_table(spark, folder, "documents"), read_vocabulary(vocabulary), ~held_out,
+                                          keep=["doc_id"])
+    return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: Vectors whose id this divides are searched for, each for so many others.
+QUERY_STEP, NEIGHBOURS = 50, 5
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    index = neighbours.build_index(rows, copies=NEIGHBOURS + 1)
+    return neighbours.search(index, rows.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a record of a WARC archive in which equal payloads are stored once."""
+    path = run_folder(spark, "archives")
+    warc.write_archive(warc.resolve_revisits(warc.page_records(_table(spark, folder, "pages"))), path)
+    return warc.record_payloads(warc.read_archive(spark, path)).select(
+        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"))
