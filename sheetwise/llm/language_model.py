@@ -24,7 +24,7 @@ from sheetwise.llm.tokenization import _binary
 #: A word with one in this many tokens, or more, is looked up in a table on every
 #: executor; there can be no more such words than this.  The others are joined.
 FREQUENT = 100_000
-BATCH_BYTES, BATCH_WORDS = 24 << 20, 1 << 16
+BATCH_BYTES, BATCH_WORDS = 8 << 20, 1 << 15
 #: Added to each piece's expected count.
 SMOOTHING = 0.1
 
