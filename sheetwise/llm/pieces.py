@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from sheetwise.llm.batches import Hasher
@@ -23,6 +22,22 @@ _UNIGRAM, _BPE = 1, 2
 _NORMAL, _BYTE = 1, 6
 
 
+def piece_texts(proto) -> list[bytes]:
+    """What each piece stands for; empty for control signs."""
+    def text(piece) -> bytes:
+        if piece.type == _BYTE:
+            return bytes([int(piece.piece[3:5], 16)])
+        return piece.piece.replace(SPACE, " ").encode() if piece.type == _NORMAL else b""
+    return [text(p) for p in proto.pieces]
+
+
+def read_model(serialized: bytes):
+    """A SentencePiece model file's content."""
+    proto = model_pb2.ModelProto()
+    proto.ParseFromString(serialized)
+    return proto
+
+
 @dataclass
 class Lattice:
     """Arcs by the place in their input where they end, in steps of one byte.
@@ -43,19 +58,17 @@ class Pieces:
     """The compiled vocabulary of a SentencePiece model."""
 
     def __init__(self, serialized: bytes):
-        proto = model_pb2.ModelProto()
-        proto.ParseFromString(serialized)
+        proto = read_model(serialized)
         norm, kind = proto.normalizer_spec, proto.trainer_spec.model_type
         if (norm.precompiled_charsmap or not norm.escape_whitespaces or kind not in (_UNIGRAM, _BPE)
                 or not proto.trainer_spec.byte_fallback):
             raise ValueError("only unigram and BPE models with byte fallback that keep characters as they are can be compiled")
         self.prefix, self.squeeze = norm.add_dummy_prefix, norm.remove_extra_whitespaces
-        self.texts = [p.piece.replace(SPACE, " ").encode() if p.type == _NORMAL else b"" for p in proto.pieces]
+        self.texts = piece_texts(proto)
         self.bytes = np.full(256, proto.trainer_spec.unk_id, np.int32)
         for i, p in enumerate(proto.pieces):
             if p.type == _BYTE:
-                self.bytes[int(p.piece[3:5], 16)] = i
-                self.texts[i] = bytes([int(p.piece[3:5], 16)])
+                self.bytes[self.texts[i][0]] = i
         self.size = self.unknown = len(self.texts)
         if any(b" " in t.lstrip(b" ") or (b"\n" in t and len(t) > 1) for t in self.texts):
             raise ValueError("a piece goes on after a word's end")
@@ -77,11 +90,6 @@ class Pieces:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
 
-    @classmethod
-    def load(cls, path: str) -> Pieces:
-        with open(path, "rb") as file:
-            return cls(file.read())
-
     def _merge_order(self, normal: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Learn how each piece comes about; returns which pieces can come about at all.
 
@@ -251,7 +259,3 @@ class Pieces:
         share = np.exp(ahead[net.source] + weight + back[net.target] - result[owner]) * expect[owner]
         return result, np.bincount(net.piece, share, self.size + 1)
 
-
-def processor(path: str) -> sentencepiece.SentencePieceProcessor:
-    """SentencePiece's own reader of a model, for comparison."""
-    return sentencepiece.SentencePieceProcessor(model_file=path)

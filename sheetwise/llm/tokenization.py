@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from sheetwise.llm.batches import add_columns, strings_of, utf8_bytes
-from sheetwise.llm.pieces import SPACE, Pieces
+from sheetwise.llm.pieces import SPACE, Pieces, piece_texts, read_model
 
+#: Tokens that are turned into text at once.
+DECODED_TOKENS = 1 << 20
 #: Bytes of text whose words are looked up together, and words searched side by side.
-BATCH_BYTES, BATCH_WORDS = 8 << 20, 1 << 15
+BATCH_BYTES, BATCH_WORDS = 4 << 20, 1 << 13
 
 
 def normalize(texts: pa.Array, pieces: Pieces) -> pa.Array:
@@ -91,26 +93,32 @@ def decode(rows: DataFrame, model: bytes, tokens: str = "tokens", keep: list[str
     schema = T.StructType([f for f in given.schema.fields if f.name != "_tokens"] + [T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
-        table = pa.array(pieces.texts, pa.large_binary())
-        for batch in batches:
-            lists = batch["_tokens"]
-            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            ids = lists.flatten()
-            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, pieces.size)), ids, None)
-            texts = table.take(known).fill_null(b"")
-            data, ends = _binary(texts)
-            bounds = ends[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
-            if pieces.prefix:
-                opens = bounds[:-1][(np.diff(bounds) > 0)]
-                opens = opens[data[opens] == 32]
-                data = np.delete(data, opens)
-                bounds = bounds - np.searchsorted(opens, bounds)
-            joined = strings_of(data, bounds)
-            try:
-                joined = joined.cast(pa.large_string()).cast(pa.string())
-            except pa.ArrowInvalid:
-                joined = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), joined], [*names, "decoded"])
+        proto = read_model(model)
+        table, prefix = pa.array(piece_texts(proto), pa.large_binary()), proto.normalizer_spec.add_dummy_prefix
+        for whole in batches:
+            sizes = pc.fill_null(pc.list_value_length(whole["_tokens"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            part = np.cumsum(sizes + 1) // DECODED_TOKENS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for start, end in zip(cuts, cuts[1:]):
+                batch = whole.slice(start, end - start)
+                decoded = _texts(batch["_tokens"].flatten(), sizes[start:end], table, prefix)
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), decoded], [*names, "decoded"])
 
     return given.mapInArrow(run, schema)
+
+
+def _texts(ids: pa.Array, sizes: np.ndarray, table: pa.Array, prefix: bool) -> pa.Array:
+    """The texts of lists of ids that stand one behind the other."""
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table))), ids, None)
+    data, ends = _binary(table.take(known).fill_null(b""))
+    bounds = ends[np.concatenate([[0], np.cumsum(sizes)])]
+    if prefix:
+        opens = bounds[:-1][np.diff(bounds) > 0]
+        opens = opens[data[opens] == 32]
+        data = np.delete(data, opens)
+        bounds = bounds - np.searchsorted(opens, bounds)
+    joined = strings_of(data, bounds)
+    try:
+        return joined.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
