@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwise.llm.batches import Hasher, add_columns, strings_of, utf8_bytes
+from sheetwise.llm.batches import Hasher, add_columns, slices, strings_of, utf8_bytes
 from sheetwise.llm.pieces import Pieces
 from sheetwise.llm.tokenization import _binary
 
 #: A word with one in this many tokens, or more, is looked up in a table on every
 #: executor; there can be no more such words than this.  The others are joined.
 FREQUENT = 100_000
-BATCH_BYTES, BATCH_WORDS = 8 << 20, 1 << 15
+BATCH_BYTES, BATCH_WORDS = 8 << 20, 1 << 13
 #: Added to each piece's expected count.
 SMOOTHING = 0.1
 
@@ -51,7 +51,7 @@ def count_words(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     schema = "word binary, trained bigint, seen bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _joined(batches):
+        for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
             data, begin, finish, row = _words(batch["text"])
             # A word's bytes and those up to the next word's start are cut apart again by taking every other range.
             cuts = np.append(np.stack([begin, finish], axis=1).ravel(), len(data))
@@ -66,20 +66,6 @@ def count_words(docs: DataFrame, training: Column, text: str = "text") -> DataFr
             .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen")))
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches put together until they hold about ``BATCH_BYTES``."""
-    held, size = [], 0
-    for batch in batches:
-        if held and size + batch.nbytes > BATCH_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
-        if len(batch):
-            held.append(batch)
-            size += batch.nbytes
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
 def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words with the space that opens them in the vocabulary."""
     return _binary(pc.binary_join_element_wise(pa.scalar(b" ", pa.large_binary()), words.cast(pa.large_binary()),
