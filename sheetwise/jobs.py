@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetwise.operators import ledger
 from sheetwise.plans import deliveries, facts, reports, sheets, tables
 from sheetwise.plans.tables import Inputs
+from sheetwise.sources.workbooks import decode_files
 
 
 # Deliveries -------------------------------------------------------------
@@ -312,3 +313,9 @@ def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
     from sheetwise.plans import build
     from sheetwise.session import run_folder
     return build.export_csv_tables(spark, root, run_folder(spark, "export_csv_tables"))
+
+
+def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The first sheet's rows of every workbook in the inbox; damaged files give an empty row."""
+    files = spark.read.parquet(f"{root.rstrip('/')}/raw_files.parquet")
+    return decode_files(files.filter(F.col("path").endswith(".xlsx")))

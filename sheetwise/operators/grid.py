@@ -48,12 +48,12 @@ DEFAULT_BODY_RULES: dict[str, BodyRule] = {
 
 def sheet_window():
     """All rows of one sheet."""
-    return Window.partitionBy("file_id")
+    return Window.partitionBy("file_id", "dataset")
 
 
 def rows_so_far():
     """The rows of a sheet from its top down to the current row."""
-    return (Window.partitionBy("file_id").orderBy("row_no")
+    return (Window.partitionBy("file_id", "dataset").orderBy("row_no")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 

@@ -90,41 +90,28 @@ def stock_ledger(crop_facts: DataFrame) -> DataFrame:
 
 
 def roll_forward(ledger: DataFrame) -> DataFrame:
-    """Project stocks by carrying each closing stock into the next year's opening.
+    """Stocks carried from year to year from each country's first opening stock.
 
-    ``close = max(0, open + production - consumption - exports)`` with nulls
-    as 0 is a running sum floored at zero.  Its closed form (running sum
-    minus the running minimum) rounds differently from the year-by-year
-    recursion, so the recursion itself is run: each (set, country) series
-    is a few dozen crop years, rolled in one grouped pandas call.
+    ``close = max(0, open + production - consumption - exports)`` with nulls as
+    0, and a year opens with the close before it.  A (set, country) series is a
+    few dozen crop years, folded in order inside one array.
     """
-    import pandas as pd
-
     keys = SET_KEYS + ["country"]
-    data = ledger.filter(F.col("country").isNotNull()).select(
-        *keys, "crop_year_beg", "crop_year",
-        "openstock_1k_bags", "production_1k_bags", "consumption_1k_bags", "exports_1k_bags")
-
-    schema = ("publisher string, commodity string, release string, country string, "
-              "crop_year_beg int, rolled_open_1k_bags double, rolled_close_1k_bags double")
-
-    def roll(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["crop_year_beg", "crop_year"], na_position="last", kind="stable")
-        flows = (pdf["production_1k_bags"].fillna(0.0) - pdf["consumption_1k_bags"].fillna(0.0)
-                 - pdf["exports_1k_bags"].fillna(0.0)).to_numpy()
-        first = pdf["openstock_1k_bags"].iloc[0]
-        opening = 0.0 if pd.isna(first) else float(first)
-        opens, closes = [], []
-        for flow in flows:
-            close = max(0.0, opening + flow)
-            opens.append(opening)
-            closes.append(close)
-            opening = close
-        return pd.DataFrame({
-            "publisher": pdf["publisher"].to_numpy(), "commodity": pdf["commodity"].to_numpy(),
-            "release": pdf["release"].to_numpy(), "country": pdf["country"].to_numpy(),
-            "crop_year_beg": pdf["crop_year_beg"].to_numpy(),
-            "rolled_open_1k_bags": opens, "rolled_close_1k_bags": closes,
-        })
-
-    return data.groupBy(*keys).applyInPandas(roll, schema)
+    year = F.struct(F.col("crop_year_beg").isNull().alias("no_beg"), "crop_year_beg",
+                    F.col("crop_year").isNull().alias("no_label"), "crop_year",
+                    *(F.coalesce(f"{c}_1k_bags", F.lit(0.0)).alias(c)
+                      for c in ("openstock", "production", "consumption", "exports")))
+    series = (ledger.filter(F.col("country").isNotNull()).groupBy(*keys)
+              .agg(F.array_sort(F.collect_list(year)).alias("years")))
+
+    def step(done, y):
+        opening = done["close"]
+        close = F.greatest(F.lit(0.0), opening + y["production"] - y["consumption"] - y["exports"])
+        row = F.struct(y["crop_year_beg"].alias("crop_year_beg"), opening.alias("rolled_open_1k_bags"),
+                       close.alias("rolled_close_1k_bags"))
+        return F.struct(close.alias("close"), F.concat(done["rows"], F.array(row)).alias("rows"))
+
+    none = F.array().cast("array<struct<crop_year_beg:int,rolled_open_1k_bags:double,rolled_close_1k_bags:double>>")
+    start = F.struct(F.get("years", 0)["openstock"].alias("close"), none.alias("rows"))
+    rolled = F.aggregate("years", start, step, lambda done: done["rows"])
+    return series.select(*keys, F.inline(rolled))

@@ -71,7 +71,9 @@ def current_grid(files: DataFrame, rows: DataFrame) -> DataFrame:
     """
     winners = winning_files(files)
     joined = rows.select("file_id", "row_no", "cells").join(winners, "file_id")
-    deduped = joined.repartition("file_id").dropDuplicates(["file_id", "row_no"])
+    # A file has one set, dataset and path.  With these among the keys, and in the sheet
+    # windows' keys, a filter on the dataset reaches the files before any row is shuffled.
+    deduped = joined.repartition("file_id").dropDuplicates([*SET_KEYS, "dataset", "file_id", "path", "row_no"])
     return deduped.select(*SET_KEYS, "dataset", "file_id", "path", "row_no", "cells")
 
 

@@ -127,18 +127,19 @@ def indicator_cells(grid: DataFrame) -> DataFrame:
     """Indicator sheet cells with the year row above each row carried down.
 
     Year rows (cell 0 starting with four digits) set ``calendar_year`` and
-    hold the published annual price; every other body row is a month.
+    hold the published annual price; every other body row is a month.  A year
+    row whose label is no number gives its months no year, not the one before.
     """
     g = grid.filter(F.col("dataset").isin(*INDICATOR_DATASETS))
     body = sheet_body(g)
     cell0 = F.get(F.col("cells"), 0)
     is_year = F.coalesce(cell0.rlike(r"^[0-9]{4}"), F.lit(False))
-    w = (Window.partitionBy("file_id").orderBy("row_no")
+    w = (Window.partitionBy("file_id", "dataset").orderBy("row_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     body = (body.withColumn("is_year_row", is_year)
-            .withColumn("calendar_year", F.last(F.when(is_year, to_year(cell0)), ignorenulls=True).over(w))
             .withColumn("_year_row", F.last(F.when(is_year, F.col("row_no")), ignorenulls=True).over(w))
             .withColumn("_year_cells", F.last(F.when(is_year, F.col("cells")), ignorenulls=True).over(w))
+            .withColumn("calendar_year", to_year(F.get(F.col("_year_cells"), 0)))
             .withColumn("calendar_month", cell0))
     long = melt_body(body)
     return long.select(

@@ -18,6 +18,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -139,6 +140,39 @@ def _decode_batches(batches):
             names=["path", "row_no", "cells"])
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Grid rows ``(file_id, row_no, cells)`` of workbooks given as ``file_id, content`` rows.
+
+    A file that isn't an intact workbook gives one row without number and
+    cells, and the others go on.  Each workbook's rows leave before the next
+    one is opened.
+    """
+    import pyarrow as pa
+
+    def run(batches):
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                rows = intact_rows(content.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file_id] * len(rows), pa.int64()), pa.array([n for n, _ in rows], pa.int32()),
+                     pa.array([cells for _, cells in rows], pa.list_(pa.string()))],
+                    names=["file_id", "row_no", "cells"])
+
+    return files.select("file_id", "content").mapInArrow(run, "file_id bigint, row_no int, cells array<string>")
+
+
+def intact_rows(content: bytes | None) -> list[tuple[int | None, list[str | None] | None]]:
+    """A workbook's rows, or a single empty one if any part of the file is damaged or missing."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
+            if zf.testzip() is not None:
+                return [(None, None)]
+        return list(decode_workbook(content))
+    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, AttributeError,
+            IndexError, EOFError):
+        return [(None, None)]
+
+
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
     """Grid rows ``(path, row_no, cells)`` of every workbook below ``folder``.
 

@@ -8,8 +8,6 @@ from sheetwise import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "MapInArrow", "PythonUDF")
-# The one job that runs a grouped pandas function, one (set, country) series per call.
-PANDAS_JOBS = {"stock_roll_forward"}
 
 BATCH_JOBS = [
     "dataset_names", "ingest_workbooks", "validate_deliveries", "name_clash_report", "late_deliveries",
@@ -42,8 +40,13 @@ def test_plan_shape(spark, sf001, name):
         if "Window [" in line:
             spec = re.search(r"\], \[(.*?)\], \[", line)
             assert spec is None or spec.group(1).strip(), f"window without partition key: {line[:200]}"
-    has_python = any(node in plan for node in PYTHON_NODES)
-    assert has_python == (name in PANDAS_JOBS), name
+    assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_one_dataset_is_chosen_before_any_sheet_row_is_shuffled(spark, sf001):
+    plan = jobs.tidy_grower_prices(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    shuffle = plan.index("RepartitionByExpression")
+    assert "dataset" in plan[shuffle:] and "= prices_paid_to_growers" in plan[shuffle:]
 
 
 def test_sheet_rows_scan_reads_only_needed_columns(spark, sf001):
