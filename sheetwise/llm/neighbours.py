@@ -20,7 +20,7 @@ NEAREST, EARLIER, LATER = 16, 8, 8
 WIDTH = NEAREST + EARLIER + LATER
 LAYER_STEP = 16
 #: Candidates that a search keeps, and how many of them it follows at once.
-BEAM, FOLLOWED = 64, 4
+BEAM, FOLLOWED = 192, 4
 #: Queries that are searched together.
 QUERY_BLOCK = 2048
 
