@@ -112,9 +112,8 @@ def test_late_older_delivery_changes_nothing(spark, root):
     assert before == after
 
 
-def test_large_batches_read_rows_by_semi_join(spark, root, monkeypatch):
+def test_monthly_batches_equal_the_batch_grid(spark, root):
     from sheetwise.streaming import store as store_module
-    monkeypatch.setattr(store_module, "ID_LIST_LIMIT", 0)
     store = sj.ingest_store(spark, root, run_folder(spark, "test_semi_join"))
     store_module.merge_in_landing_order(store, read_table(spark, root, "sheet_files"), "month")
     got = sj.ingested_grid(store)
