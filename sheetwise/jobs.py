@@ -318,4 +318,4 @@ def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
 def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """The first sheet's rows of every workbook in the inbox; damaged files give an empty row."""
     files = spark.read.parquet(f"{root.rstrip('/')}/raw_files.parquet")
-    return decode_files(files.filter(F.col("path").endswith(".xlsx")))
+    return decode_files(files.filter(files["path"].endswith(".xlsx")))
