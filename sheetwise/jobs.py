@@ -274,7 +274,7 @@ def facts_as_of(spark: SparkSession, root: str, as_of: str = "2022-06-30 00:00:0
     from pyspark.sql import functions as F
     t = Inputs(spark, root)
     landed = t.sheet_files.filter(F.col("landed_at") <= F.to_timestamp(F.lit(as_of)))
-    return Inputs(spark, root, files=landed).tidy_facts
+    return Inputs(spark, root, sheet_files=landed).tidy_facts
 
 
 def release_value_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +315,18 @@ def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
     return build.export_csv_tables(spark, root, run_folder(spark, "export_csv_tables"))
 
 
+def export_interim_csv(spark: SparkSession, root: str) -> DataFrame:
+    from sheetwise.plans import build
+    from sheetwise.session import run_folder
+    return build.export_interim_csv(spark, root, run_folder(spark, "export_interim_csv"))
+
+
+def folder_to_tables(spark: SparkSession, root: str) -> DataFrame:
+    from sheetwise.plans import inbox
+    from sheetwise.session import run_folder
+    return inbox.folder_to_tables(spark, root, run_folder(spark, "folder_to_tables"))
+
+
 def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """The first sheet's rows of every workbook in the inbox; damaged files give an empty row."""
     files = spark.read.parquet(f"{root.rstrip('/')}/raw_files.parquet")

@@ -18,9 +18,11 @@ SET_KEYS = ["publisher", "commodity", "release"]
 
 def population_base(estimates: DataFrame, variant: str = "Medium") -> DataFrame:
     """Population by location and year in persons; repeated source rows count once."""
-    rows = (estimates.filter(F.col("variant") == variant)
-            .dropDuplicates(["loc_id", "variant", "year"]))
-    return rows.select(
+    return in_persons(estimates.filter(F.col("variant") == variant).dropDuplicates(["loc_id", "variant", "year"]))
+
+
+def in_persons(estimates: DataFrame) -> DataFrame:
+    return estimates.select(
         F.col("location").alias("country"), "year",
         from_thousands(F.col("pop_jan1")).alias("population_boy"),
         from_thousands(F.col("pop_jul1")).alias("population_mid"),

@@ -30,23 +30,20 @@ TRADE_KEYS = SET_KEYS + ["dataset"]
 class Inputs(Tables):
     """Input tables plus the intermediate results most jobs share."""
 
-    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None,
-                 grid: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
+        """``given`` tables or results, by attribute name, take the place of those of ``root``."""
         super().__init__(spark, root)
-        self._files_override = files
-        self._grid_override = grid
+        self._given = given
+        self.__dict__.update(given)
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """The deliveries considered; all of ``sheet_files`` unless narrowed."""
-        return self._files_override if self._files_override is not None else self.sheet_files
+    def over(self, grid: DataFrame) -> Inputs:
+        """The same inputs with another current grid."""
+        return Inputs(self.spark, self.root, **{**self._given, "grid": grid})
 
     @cached_property
     def grid(self) -> DataFrame:
-        """The current grid; built from ``files`` unless one is given."""
-        if self._grid_override is not None:
-            return self._grid_override
-        return deliveries.current_grid(self.files, self.sheet_rows)
+        """The current grid of all deliveries in ``sheet_files``."""
+        return deliveries.current_grid(self.sheet_files, self.sheet_rows)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -156,12 +156,12 @@ def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Only the named columns are kept, selected by name (the file has dozens
     more, in an order that changes between editions), then cast leniently;
-    a column the file lacks becomes null.  The result has the schema of
-    ``population_estimates``.
+    a column the file lacks becomes null.  Equal lines count once.  The result
+    has the schema of ``population_estimates``.
     """
     from pyspark.sql import functions as F
 
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path).distinct()
     present = set(raw.columns)
     cols = []
     for src, dst in POPULATION_CSV_COLUMNS.items():
