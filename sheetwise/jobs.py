@@ -263,6 +263,20 @@ def unmatched_population_names(spark: SparkSession, root: str) -> DataFrame:
     return reports.unmatched_population_names(named, t.population)
 
 
+def world_trade_gap(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return reports.world_trade_gap(t.producer_calendar, t.trade)
+
+
+def price_pass_through(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_pass_through(_grower_vs_indicator(Inputs(spark, root)))
+
+
+def suggest_name_aliases(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return reports.suggest_name_aliases(entity_crosswalk(spark, root), t.population, t.name_aliases)
+
+
 # Facts across releases -------------------------------------------------------
 
 def upsert_revised_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -285,6 +299,10 @@ def value_coverage(spark: SparkSession, root: str) -> DataFrame:
     return facts.value_coverage(Inputs(spark, root).tidy_facts)
 
 
+def publisher_consensus(spark: SparkSession, root: str) -> DataFrame:
+    return facts.publisher_consensus(Inputs(spark, root).tidy_facts)
+
+
 def approx_distinct_countries(spark: SparkSession, root: str) -> DataFrame:
     return facts.approx_distinct_countries(Inputs(spark, root).tidy_facts)
 

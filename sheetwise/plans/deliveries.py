@@ -94,11 +94,11 @@ def _file_shape(rows: DataFrame) -> DataFrame:
     """Per file: distinct rows, whether row 4 has a header, whether the body has a value."""
     non_null = F.exists("cells", lambda x: x.isNotNull())
     header_cell = F.exists(F.filter("cells", lambda x, i: i >= 1), lambda x: x.isNotNull())
-    return (distinct_rows(rows).groupBy("file_id").agg(
-        F.count("*").alias("n_rows"),
-        F.max(F.when(F.col("row_no") == 4, header_cell)).alias("_has_header"),
-        F.max(F.when(F.col("row_no") >= 5, non_null)).alias("_has_body"),
-    ))
+    # Two flags a row are shuffled, not its cells.
+    flags = rows.select("file_id", "row_no", F.when(F.col("row_no") == 4, header_cell).alias("_header"),
+                        F.when(F.col("row_no") >= 5, non_null).alias("_body"))
+    return distinct_rows(flags).groupBy("file_id").agg(
+        F.count("*").alias("n_rows"), F.max("_header").alias("_has_header"), F.max("_body").alias("_has_body"))
 
 
 def validate_deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -168,7 +168,8 @@ def revision_cell_changes(files: DataFrame, rows: DataFrame) -> DataFrame:
     ids = pair.groupBy("path").agg(
         F.max(F.when(F.col("_rank") == 2, F.col("file_id"))).alias("old_file_id"),
         F.max(F.when(F.col("_rank") == 1, F.col("file_id"))).alias("new_file_id"))
-    cells = (distinct_rows(rows).join(pair.select("file_id", "path", "_rank"), "file_id")
+    # Only the rows of revised files are compared for copies.
+    cells = (distinct_rows(rows.join(pair.select("file_id", "path", "_rank"), "file_id"))
              .select("path", "_rank", "row_no", F.posexplode_outer("cells").alias("position", "value")))
     # A row that is present with no cells still counts as present at no position.
     cells = cells.filter(F.col("position").isNotNull())

@@ -49,6 +49,21 @@ def value_coverage(facts: DataFrame) -> DataFrame:
         F.countDistinct("country").alias("n_countries"))
 
 
+def publisher_consensus(facts: DataFrame) -> DataFrame:
+    """One series per commodity, dataset and country from all publishers' figures, and their spread.
+
+    A publisher's figure is that of its latest release to have one, so older
+    releases fill in what newer ones lack, and every publisher weighs the same.
+    """
+    keys = ["commodity", "dataset", "country", "period"]
+    latest = (facts.filter(F.col("country").isNotNull() & F.col("value_1k_bags").isNotNull())
+              .groupBy(*keys, "publisher").agg(F.max(F.struct("release", "value_1k_bags")).alias("_figure")))
+    value = F.col("_figure.value_1k_bags")
+    return latest.groupBy(*keys).agg(
+        F.count("*").alias("n_publishers"), F.median(value).alias("value_1k_bags"),
+        F.min(value).alias("low"), F.max(value).alias("high"), F.max("_figure.release").alias("latest_release"))
+
+
 def approx_distinct_countries(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-null countries per commodity and dataset (HyperLogLog++)."""
     return facts.groupBy("commodity", "dataset").agg(

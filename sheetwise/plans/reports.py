@@ -8,8 +8,13 @@ aggregates with map-side combining instead of windows.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheetwise.functions.numbers import safe_ratio
 from sheetwise.functions.text import strip_label
@@ -261,3 +266,96 @@ def unmatched_population_names(tables: dict[str, DataFrame], population: DataFra
     names = names.filter(F.col("country").isNotNull()).distinct()
     known = population.select(F.col("country").alias("_pop_country")).distinct()
     return names.join(known, names["join_name"] == known["_pop_country"], "left_anti")
+
+
+def world_trade_gap(calendar: DataFrame, trade: DataFrame) -> DataFrame:
+    """Reported exports against reported net imports per set and year, and the gaps so far.
+
+    Goods still on their way cancel out in the running gap; misreported ones add up.
+    """
+    flows = (calendar.select(*SET_KEYS, "calendar_year", F.lit("exports").alias("flow"),
+                             F.col("exports_1k_bags").alias("value"))
+             .unionByName(trade.select(*SET_KEYS, "calendar_year",
+                                       F.when(F.col("dataset").endswith("re_exports"), "re_exports")
+                                       .otherwise("imports").alias("flow"),
+                                       F.col("value_1k_bags").alias("value"))))
+    sums = flows.filter(F.col("calendar_year").isNotNull()).groupBy(*SET_KEYS, "calendar_year").agg(
+        *[F.sum(F.when(F.col("flow") == f, F.col("value"))).alias(f"{f}_1k_bags")
+          for f in ("exports", "imports", "re_exports")])
+    gap = F.col("exports_1k_bags") - (F.col("imports_1k_bags") - F.coalesce("re_exports_1k_bags", F.lit(0.0)))
+    so_far = (Window.partitionBy(*SET_KEYS).orderBy("calendar_year")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (sums.withColumn("gap_1k_bags", gap)
+            .withColumn("running_gap_1k_bags", F.sum("gap_1k_bags").over(so_far)))
+
+
+#: Relative price changes that differ by less are equal but for rounding.
+SAME_CHANGE = 1e-12
+
+
+def price_pass_through(prices: DataFrame, min_years: int = 3) -> DataFrame:
+    """How growers' prices follow the yearly change of their category's price, at once and a year later.
+
+    ``prices`` is the table of grower prices beside annual indicator prices.  A
+    slope needs ``min_years`` years and different indicator changes.
+    """
+    series = SET_KEYS + ["country", "indicator_name"]
+    by_year = Window.partitionBy(*series).orderBy("calendar_year")
+
+    def before(column: str):
+        """The value of the year before, if the series has that year."""
+        return F.when(F.lag("calendar_year").over(by_year) == F.col("calendar_year") - 1, F.lag(column).over(by_year))
+
+    def change(column: str):
+        return F.try_divide(F.col(column), before(column)) - 1
+
+    changes = (prices.filter(F.col("country").isNotNull())
+               .withColumns({"_grower": change("price_paid_cents_per_lb"), "_world": change("indicator_price_cents_per_lb_ann")})
+               .withColumn("_world_before", before("_world")))
+
+    def fit(world: str, years: str, slope: str) -> list:
+        w = F.when(F.col("_grower").isNotNull(), F.col(world))
+        fits = (F.count(w) >= min_years) & (F.max(w) - F.min(w) > SAME_CHANGE)
+        return [F.count(w).alias(years), F.when(fits, F.regr_slope("_grower", w)).alias(slope)]
+
+    return changes.groupBy(*series).agg(*fit("_world", "n_same", "same_year"), *fit("_world_before", "n_next", "next_year"))
+
+
+@F.pandas_udf(T.StringType())
+def plain_form(names: pd.Series) -> pd.Series:
+    """Names without case, accents and punctuation: lower-case letters and digits between single spaces."""
+    def plain(name: str | None) -> str | None:
+        if name is None:
+            return None
+        letters = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+        return re.sub(r"[\W_]+", " ", letters.lower()).strip()
+    return names.map(plain)
+
+
+def suggest_name_aliases(countries: DataFrame, population: DataFrame, aliases: DataFrame, top: int = 3) -> DataFrame:
+    """For countries that the population data lacks, its most similar names.
+
+    The score is the share of three-character pieces that both names have, of
+    the name with fewer.  Names meet through their pieces, so only pairs that
+    have one in common are compared.
+    """
+    def pieces(names: DataFrame, name: str) -> DataFrame:
+        text = names.select(name).withColumn("_plain", plain_form(name)).filter("_plain <> ''")
+        starts = F.sequence(F.lit(1), F.greatest(F.length("_plain") - 2, F.lit(1)))
+        cut = F.array_distinct(F.transform(starts, lambda i: F.substring(F.col("_plain"), i, F.lit(3))))
+        return (text.withColumn("_pieces", cut)
+                .select(name, F.size("_pieces").alias(f"_{name}_pieces"), F.explode("_pieces").alias("_piece")))
+
+    candidates = population.select(F.col("country").alias("candidate")).filter("candidate is not null").distinct()
+    unknown = (countries.select("country").filter("country is not null").distinct()
+               .join(candidates, F.col("country") == F.col("candidate"), "left_anti"))
+    shared = (pieces(unknown, "country").join(pieces(candidates, "candidate"), "_piece")
+              .groupBy("country", "candidate", "_country_pieces", "_candidate_pieces").agg(F.count("*").alias("_both")))
+    scored = shared.select("country", "candidate",
+                           (F.col("_both") / F.least("_country_pieces", "_candidate_pieces")).alias("score"))
+    best = Window.partitionBy("country").orderBy(F.desc("score"))
+    known = (aliases.select(F.col("name").alias("country"), F.col("population_name").alias("candidate")).distinct()
+             .withColumn("_known", F.lit(True)))
+    return (scored.withColumn("rank", F.rank().over(best)).filter(F.col("rank") <= top)
+            .join(known, ["country", "candidate"], "left")
+            .select("country", "candidate", "score", "rank", F.coalesce("_known", F.lit(False)).alias("known")))

@@ -721,3 +721,42 @@ SELECT publisher, commodity, release, dataset, country, period, value_1k_bags, f
 # The same facts from the deliveries that had landed by the given moment.
 FACTS_AS_OF = UPSERT_REVISED_FACTS.replace(
     "FROM sheet_files)", "FROM sheet_files WHERE landed_at <= TIMESTAMP '2022-06-30 00:00:00')", 1)
+
+WORLD_TRADE_GAP = f"""
+WITH {TRADE_CTES},
+flows AS (SELECT publisher, commodity, release, calendar_year, exports_1k_bags AS e, NULL AS i, NULL AS r
+          FROM ({TIDY_PRODUCER_CALENDAR_EXPORTS})
+          UNION ALL
+          SELECT publisher, commodity, release, calendar_year, NULL,
+                 CASE WHEN dataset IN ('imports', 'non_member_imports') THEN value_1k_bags END,
+                 CASE WHEN dataset IN ('re_exports', 'non_member_re_exports') THEN value_1k_bags END FROM trade),
+s AS (SELECT publisher, commodity, release, calendar_year, sum(e) AS exports_1k_bags, sum(i) AS imports_1k_bags,
+             sum(r) AS re_exports_1k_bags FROM flows WHERE calendar_year IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, exports_1k_bags - imports_1k_bags + coalesce(re_exports_1k_bags, 0) AS gap_1k_bags FROM s)
+SELECT *, (SELECT sum(b.gap_1k_bags) FROM g b WHERE b.publisher = g.publisher AND b.commodity = g.commodity
+           AND b.release = g.release AND b.calendar_year <= g.calendar_year) AS running_gap_1k_bags FROM g"""
+
+PRICE_PASS_THROUGH = f"""
+WITH p AS (SELECT *, price_paid_cents_per_lb AS g, indicator_price_cents_per_lb_ann AS w
+           FROM ({BUILD_GROWER_VS_INDICATOR}) WHERE country IS NOT NULL),
+c AS (SELECT a.publisher, a.commodity, a.release, a.country, a.indicator_name, a.calendar_year,
+             CASE WHEN b.g <> 0 THEN a.g / b.g - 1 END AS dg, CASE WHEN b.w <> 0 THEN a.w / b.w - 1 END AS dw
+      FROM p a LEFT JOIN p b ON a.publisher = b.publisher AND a.commodity = b.commodity AND a.release = b.release
+           AND a.country = b.country AND a.indicator_name IS NOT DISTINCT FROM b.indicator_name
+           AND a.calendar_year = b.calendar_year + 1),
+l AS (SELECT a.*, b.dw AS dw_before
+      FROM c a LEFT JOIN c b ON a.publisher = b.publisher AND a.commodity = b.commodity AND a.release = b.release
+           AND a.country = b.country AND a.indicator_name IS NOT DISTINCT FROM b.indicator_name
+           AND a.calendar_year = b.calendar_year + 1)
+SELECT publisher, commodity, release, country, indicator_name,
+       regr_count(dg, dw) AS n_same, CASE WHEN regr_count(dg, dw) >= 3 THEN regr_slope(dg, dw) END AS same_year,
+       regr_count(dg, dw_before) AS n_next,
+       CASE WHEN regr_count(dg, dw_before) >= 3 THEN regr_slope(dg, dw_before) END AS next_year
+FROM l GROUP BY ALL"""
+
+PUBLISHER_CONSENSUS = f"""
+WITH {FACT_CTES},
+f AS (SELECT * FROM all_facts WHERE country IS NOT NULL AND value_1k_bags IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY commodity, dataset, country, period, publisher ORDER BY release DESC) = 1)
+SELECT commodity, dataset, country, period, count(*) AS n_publishers, median(value_1k_bags) AS value_1k_bags,
+       min(value_1k_bags) AS low, max(value_1k_bags) AS high, max(release) AS latest_release FROM f GROUP BY ALL"""

@@ -23,6 +23,7 @@ CHECKED = [
     "latest_release_ledger", "indicator_monthly_change", "production_rolling_mean",
     "harvest_group_changes", "consumption_trend_fit", "unmatched_population_names",
     "value_coverage", "release_value_changes", "combined_split_audit", "facts_as_of",
+    "world_trade_gap", "price_pass_through", "publisher_consensus",
 ]
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwise.plans.build import in_file_order, write_tables
+from sheetwise.plans.build import write_csv_tables, write_tables
 from sheetwise.plans.sheets import tidy_indicator_prices
 from sheetwise.sources.workbooks import decode_files
 from sheetwise.streaming.store import SetStore
@@ -15,14 +15,25 @@ from tests.conftest import make_grid
 def test_rows_of_every_written_file_are_in_order(spark, tmp_path):
     rows = [(c, n, y) for y in range(2010, 1990, -1) for n in ("Zed", "Alp", None) for c in ("k2", "k1", "k3")]
     table = spark.createDataFrame(rows, "commodity string, country string, crop_year_beg int").repartition(2)
-    path = write_tables({"t": in_file_order(table)}, f"{tmp_path}/out")["t"]
+    path = f"{tmp_path}/out/t"
+    assert write_tables({"t": table}, f"{tmp_path}/out")["t"].count() == len(rows)
     files = [f"{d}/{f}" for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
-    assert len(files) >= 3
+    assert len(files) == 3                    # one a folder, however many tasks wrote
     for file in files:
         got = [(r.country is None, r.country or "", r.crop_year_beg) for r in spark.read.parquet(file).collect()]
         assert got == sorted(got)
 
 
+def test_csv_tables_read_back_as_written(spark, tmp_path):
+    """Texts made up to hold everything that CSV must quote."""
+    texts = [' a "q", x ', "two\nlines", "two\r\nlines", "\r", "\\", '"', " ", "x\\\"y", None]
+    table = spark.createDataFrame([("007", i, t, [t, None, "z"]) for i, t in enumerate(texts)],
+                                  "dataset string, id int, text string, cells array<string>")
+    back = write_csv_tables({"t": table}, f"{tmp_path}/csv")["t"]
+    assert sorted((r.id, r.dataset, r.text, r.c0, r.c1, r.c2) for r in back.collect()) == [
+        (i, "007", t, t, None, "z") for i, t in enumerate(texts)]
+
+
 def test_an_unreadable_year_label_gives_no_year(spark):
     sheet = [(4, [None, "Composite"]), (5, ["1990", "100"]), (6, ["January", "90"]), (7, ["1991 (prov.)", "120"]),
              (8, ["January", "110"])]

@@ -144,3 +144,63 @@ def test_impute_held_out(spark, sf001):
                         .alias("e"))
     assert filled.filter(F.col("value_1k_bags").isNull()).count() == 0
     assert err.approxQuantile("e", [0.5], 0.001)[0] < 0.25
+
+
+def restated(spark):
+    """Three releases of one producer: a restated value, a blank filled in, and a new harvest group."""
+    rows = [(release, year, value, group) for release, group, values in [
+        ("2019-01", "April", (10.0, None, 12.0)), ("2020-01", "April", (10.0, 11.0, 13.0)), ("2021-01", "July", (10.0, 11.0, 13.0))]
+        for year, value in zip((1990, 1991, 1992), values)]
+    return spark.createDataFrame([("p", "k", r, "total_production", "A", g, f"{y}/{(y + 1) % 100}", y, y + 1, v, None, None)
+                                  for r, y, v, g in rows], CROP)
+
+
+def test_restated_values_between_releases(spark):
+    rows = restated(spark).withColumn("period", F.col("crop_year"))
+    got = sorted((r.period, r.prev_release, r.release, r.prev_value_1k_bags, r.value_1k_bags)
+                 for r in facts.release_value_changes(rows).collect())
+    assert got == [("1991/92", "2019-01", "2020-01", None, 11.0), ("1992/93", "2019-01", "2020-01", 12.0, 13.0)]
+
+
+def test_changed_harvest_groups(spark):
+    (row,) = reports.harvest_group_changes(restated(spark)).collect()
+    assert (row.country, row.n_groups, row.first_release, row.last_release) == ("A", 2, "2019-01", "2021-01")
+    assert reports.harvest_group_changes(restated(spark).filter("release < '2021'")).count() == 0
+
+
+def test_latest_release_only(spark):
+    rows = restated(spark).unionByName(restated(spark).filter("release < '2020'").withColumn("publisher", F.lit("q")))
+    ledger = rows.withColumns({c: F.col("value_1k_bags") for c in ("closestock_1k_bags", "imports_1k_bags", "stock_adj_1k_bags")})
+    got = sorted((r.publisher, r.latest_release, r.closestock_1k_bags or 0) for r in reports.latest_release_ledger(ledger).collect())
+    assert got == [("p", "2021-01", v) for v in (10, 11, 13)] + [("q", "2019-01", v) for v in (0, 10, 12)]
+
+
+def test_publishers_weigh_the_same(spark):
+    rows = [("p", "2019-01", 1.0), ("p", "2020-01", None), ("q", "2019-06", 4.0), ("q", "2020-06", 8.0), ("r", "2018-01", 3.0)]
+    table = spark.createDataFrame([(p, "k", r, "imports", "A", "1990", v) for p, r, v in rows],
+                                  "publisher string, commodity string, release string, dataset string, country string, "
+                                  "period string, value_1k_bags double")
+    (row,) = facts.publisher_consensus(table).collect()
+    assert (row.n_publishers, row.value_1k_bags, row.low, row.high, row.latest_release) == (3, 3.0, 1.0, 8.0, "2020-06")
+
+
+def test_aliases_are_suggested_whatever_the_spelling(spark):
+    names = lambda *rows: spark.createDataFrame([(r,) for r in rows], "country string")
+    aliases = spark.createDataFrame([("producer", "COTE D'ARC", "Côte-d'Arc")], NAME_ALIASES)
+    rows = reports.suggest_name_aliases(names("COTE D'ARC", "Same", "xy", "--", None), names("Côte-d'Arc", "Same", "XY.", "Other", None), aliases)
+    assert sorted(tuple(r) for r in rows.collect()) == [("COTE D'ARC", "Côte-d'Arc", 1.0, 1, True), ("xy", "XY.", 1.0, 1, False)]
+
+
+def test_constant_price_growth_has_no_slope(spark):
+    """World prices grow by a tenth every year: equal changes but for rounding."""
+    rows = [("p", "k", "r", c, "i", 1990 + y, 5.0 + (y * 7 % 4), float(w)) for c, series in
+            (("A", [100 * 1.1 ** y for y in range(8)]), ("B", [100.0, 110, 99, 130, 120, 0, 50, 60])) for y, w in enumerate(series)]
+    prices = spark.createDataFrame(rows, "publisher string, commodity string, release string, country string, indicator_name string, "
+                                         "calendar_year int, price_paid_cents_per_lb double, indicator_price_cents_per_lb_ann double")
+    got = {r.country: r for r in reports.price_pass_through(prices).collect()}
+    assert (got["A"].n_same, got["A"].same_year, got["A"].next_year) == (7, None, None)
+    assert (got["B"].n_same, got["B"].n_next) == (6, 5)
+    g, w = [np.array([r[k] for r in rows[8:]]) for k in (6, 7)]
+    ok = [1, 2, 3, 4, 5, 7]
+    change = lambda v: np.array([v[i] / v[i - 1] - 1 for i in ok])
+    assert got["B"].same_year == pytest.approx(np.polyfit(change(w), change(g), 1)[0])
