@@ -25,8 +25,6 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GRID_SCHEMA = "path string, row_no int, cells array<string>"
-
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -124,24 +122,8 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
             yield row_no, [cells.get(i) for i in range(width)]
 
 
-def _decode_batches(batches):
-    import pyarrow as pa
-
-    for batch in batches:
-        paths, rows, grid = [], [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for row_no, cells in decode_workbook(content):
-                paths.append(path)
-                rows.append(row_no)
-                grid.append(cells)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(rows, pa.int32()),
-             pa.array(grid, pa.list_(pa.string()))],
-            names=["path", "row_no", "cells"])
-
-
-def decode_files(files: DataFrame) -> DataFrame:
-    """Grid rows ``(file_id, row_no, cells)`` of workbooks given as ``file_id, content`` rows.
+def decode_files(files: DataFrame, key: str = "file_id") -> DataFrame:
+    """Grid rows ``(<key>, row_no, cells)`` of workbooks given as rows of ``key`` and ``content``.
 
     A file that isn't an intact workbook gives one row without number and
     cells, and the others go on.  Each workbook's rows leave before the next
@@ -151,14 +133,15 @@ def decode_files(files: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+            for name, content in zip(batch[key].to_pylist(), batch["content"]):
                 rows = intact_rows(content.as_py())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([file_id] * len(rows), pa.int64()), pa.array([n for n, _ in rows], pa.int32()),
+                    [pa.array([name] * len(rows), batch[key].type), pa.array([n for n, _ in rows], pa.int32()),
                      pa.array([cells for _, cells in rows], pa.list_(pa.string()))],
-                    names=["file_id", "row_no", "cells"])
+                    names=[key, "row_no", "cells"])
 
-    return files.select("file_id", "content").mapInArrow(run, "file_id bigint, row_no int, cells array<string>")
+    kind = files.schema[key].dataType.simpleString()
+    return files.select(key, "content").mapInArrow(run, f"{key} {kind}, row_no int, cells array<string>")
 
 
 def intact_rows(content: bytes | None) -> list[tuple[int | None, list[str | None] | None]]:
@@ -174,14 +157,14 @@ def intact_rows(content: bytes | None) -> list[tuple[int | None, list[str | None
 
 
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Grid rows ``(path, row_no, cells)`` of every workbook below ``folder``.
+    """Grid rows ``(path, row_no, cells)`` of every workbook below ``folder``; see ``decode_files``.
 
     Filter the file listing (by path or modification time) before calling
     this where possible: filters do not pass through the decoder.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder))
-    return files.select("path", "content").mapInArrow(_decode_batches, GRID_SCHEMA)
+    return decode_files(files, "path")
 
 
 def workbook_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:

@@ -67,7 +67,11 @@ def test_scan_workbooks_in_parallel(spark):
         write_workbook(f"{folder}/{n}")
     with open(f"{folder}/notes.txt", "w") as fh:
         fh.write("not a workbook")
-    grid = scan_workbooks(spark, folder)
+    with open(f"{folder}/Damaged.xlsx", "wb") as fh:
+        fh.write(b"PK cut short")
+    scanned = scan_workbooks(spark, folder)
+    assert [r.path.rsplit("/", 1)[1] for r in scanned.filter("row_no is null").collect()] == ["Damaged.xlsx"]
+    grid = scanned.filter("row_no is not null")
     got = grid.withColumn("dataset", dataset_name(F.regexp_extract("path", r"([^/]+)$", 1))).collect()
     assert sorted({r.dataset for r in got}) == sorted(["total_production", "imports", "readme"])
     for n in names:
