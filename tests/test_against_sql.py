@@ -3,6 +3,7 @@
 import pytest
 
 from compare import diff, duck, duck_rows, rows_of
+from grids import DATA_DIR
 from sheetwise import jobs
 from sheetwise.plans import sql
 
@@ -29,7 +30,6 @@ CHECKED = [
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def data(request):
-    from conftest import DATA_DIR
     root = f"{DATA_DIR}/{request.param}"
     return root, duck(root)
 

@@ -5,11 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from grids import make_grid
 from sheetwise.plans.build import write_csv_tables, write_tables
 from sheetwise.plans.sheets import tidy_indicator_prices
 from sheetwise.sources.workbooks import decode_files
 from sheetwise.streaming.store import SetStore
-from tests.conftest import make_grid
 
 
 def test_rows_of_every_written_file_are_in_order(spark, tmp_path):

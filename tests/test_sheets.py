@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_grid
+from grids import make_grid
 from sheetwise.operators.lookups import bounded_broadcast
 from sheetwise.plans import sheets, tables
 from sheetwise.plans.tables import pair_flows, trade_table

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from grids import DATA_DIR
 from sheetwise import jobs
 from sheetwise.session import run_folder
 from sheetwise.sources.tables import read_table
@@ -32,7 +33,6 @@ def landing_years(spark, root):
 
 @pytest.fixture(scope="module")
 def root():
-    from conftest import DATA_DIR
     return f"{DATA_DIR}/sf0.001"
 
 

@@ -6,7 +6,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from sheetwise.functions.text import dataset_name
-from sheetwise.sources.workbooks import column_index, decode_workbook, scan_workbooks
+from sheetwise.sources.workbooks import column_index, decode_workbook, intact_rows, scan_workbooks
 
 WB = """<?xml version="1.0" encoding="UTF-8"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -77,3 +77,42 @@ def test_scan_workbooks_in_parallel(spark):
     for n in names:
         rows = sorted((r.row_no, list(r.cells)) for r in got if r.path.endswith("/" + n))
         assert rows == EXPECTED
+
+
+def test_damage_anywhere_gives_rows_or_one_empty_row():
+    folder = tempfile.mkdtemp(prefix="run-")
+    write_workbook(f"{folder}/a.xlsx")
+    with open(f"{folder}/a.xlsx", "rb") as fh:
+        whole = fh.read()
+    assert [r for b in intact_rows(whole) for r in b] == EXPECTED
+    for at in range(len(whole)):
+        for flip in (0x01, 0x08, 0xFF):
+            broken = whole[:at] + bytes([whole[at] ^ flip]) + whole[at + 1:]
+            rows = [r for b in intact_rows(broken) for r in b]
+            assert rows in (EXPECTED, [(None, None)])
+    for end in range(0, len(whole), 7):
+        assert list(intact_rows(whole[:end])) == [[(None, None)]]
+
+
+def test_large_sheets_leave_in_batches():
+    body = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}"><v>1</v></c></row>' for i in range(1, 2001))
+    folder = tempfile.mkdtemp(prefix="run-")
+    with zipfile.ZipFile(f"{folder}/a.xlsx", "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("xl/workbook.xml", WB)
+        zf.writestr("xl/_rels/workbook.xml.rels", RELS)
+        zf.writestr("xl/worksheets/sheet1.xml", SHEET1[:SHEET1.index("<sheetData>")] + f"<sheetData>{body}</sheetData></worksheet>")
+    with open(f"{folder}/a.xlsx", "rb") as fh:
+        batches = list(intact_rows(fh.read(), batch_cells=500))
+    assert {len(b) for b in batches} == {250}
+    assert [r for b in batches for r in b] == [(i, [str(i), "1"]) for i in range(1, 2001)]
+
+
+def test_cells_outside_the_format_are_damage():
+    folder = tempfile.mkdtemp(prefix="run-")
+    with zipfile.ZipFile(f"{folder}/a.xlsx", "w") as zf:
+        zf.writestr("xl/workbook.xml", WB)
+        zf.writestr("xl/_rels/workbook.xml.rels", RELS)
+        zf.writestr("xl/worksheets/sheet1.xml", SHEET1.replace('r="AA7" t="b"', 'r="ZZZZZZ7" t="b"'))
+        zf.writestr("xl/sharedStrings.xml", SST)
+    with open(f"{folder}/a.xlsx", "rb") as fh:
+        assert list(intact_rows(fh.read())) == [[(None, None)]]
