@@ -15,6 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_BYTES = 4 << 20
 
 
+#: What each byte of a text becomes when it is cut into words: A to Z in lower case,
+#: digits and bytes of non-ASCII characters as they are, all others a space.
+WORD_BYTES = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32
+                   for c in range(256))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string array as one byte array and int64 offsets; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwise.llm import (decontamination, language_model, neighbours, personal_data, quality, sharding, simhash,
-                           tokenization, toxicity, warc)
+from sheetwise.llm import (decontamination, language_model, licences, neighbours, personal_data, quality, sharding, simhash,
+                           tokenization, toxicity, warc, whitening)
 from sheetwise.llm.labelled import in_fold
 from sheetwise.session import run_folder
 
@@ -142,3 +142,30 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.record_payloads(warc.read_archive(spark, path)).select(
         F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences every document names or carries, and where the names stand."""
+    rows = licences.find_licences(_table(spark, folder, "documents"), keep=["doc_id"])
+    names = F.filter("licences", lambda m: m["template"] < len(licences.NAMES))
+
+    def labels(matches):
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))))
+
+    starts = F.transform(names, lambda m: m["start"].cast("bigint"))
+    return rows.select(
+        "doc_id", "n_words", F.size(names).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licences", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+#: Steps for each unit of a vector's entries, and the number that stands for 0.
+STEPS, ZERO = 64, 1_000_000
+COMPONENTS = 16
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 16 directions of largest variance, each scaled to variance 1."""
+    rows = whitening.fixed_point(_table(spark, folder, "embeddings").select("vec_id", "embedding"), STEPS, ZERO)
+    return (whitening.whiten(rows, COMPONENTS, keep=["vec_id"])
+            .withColumn("deviation", F.col("deviation").try_cast("bigint")))
