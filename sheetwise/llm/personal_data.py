@@ -20,16 +20,18 @@ from sheetwise.llm.batches import add_columns, utf8_bytes
 #: All kinds, in the order that spans are listed in.
 KINDS = ("email", "ip", "card", "phone", "login", "account", "secret")
 
-_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+_LOCAL = _LETTERS | frozenset("0123456789._%+-")
+_SCHEME = _LETTERS | frozenset("0123456789+.-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@")
-_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
+# Texts are held a byte a character, so only ASCII white space may count: others are parts of letters.
+_LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@", re.ASCII)
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
-_ACCOUNT = re.compile(r"(?:[ .:#-]|number|no)*([0-9](?:[ -]?[0-9]){5,17})(?![0-9])", re.IGNORECASE)
-_VALUE = re.compile(r"""["']?\s*[:=]\s*["']?([^\s"',;]{6,})""")
+_ACCOUNT = re.compile(r"(?:[ .:#-]|number|no)*([0-9](?:[ -]?[0-9]){5,17})(?![0-9])", re.IGNORECASE | re.ASCII)
+_VALUE = re.compile(r"""["']?\s*[:=]\s*["']?([^\s"',;]{6,})""", re.ASCII)
 _KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
 #: Words that announce an account number or a secret.
@@ -86,8 +88,14 @@ def find_spans(text: str, lowered: str, anchors: ahocorasick.Automaton) -> list[
             if at >= done["phone"] and (m := _PHONE.match(text, at)):
                 keep("phone", at, m.end(), 8 <= sum("0" <= c <= "9" for c in m[0]) <= 15)
         elif anchor == "login":
-            if at >= done["login"] and (scheme := _SCHEME.search(text[max(0, at - 12):at])) and (m := _LOGIN.match(text, at)):
-                keep("login", at - len(scheme[0]), m.end())
+            if at >= done["login"] and (m := _LOGIN.match(text, at)):
+                start = at
+                while start > done["login"] and text[start - 1] in _SCHEME:
+                    start -= 1
+                while start < at and text[start] not in _LETTERS:
+                    start += 1
+                if start < at:
+                    keep("login", start, m.end())
         elif anchor == "account":
             after = last + 1
             while after < len(text) and text[after] in " :.#":

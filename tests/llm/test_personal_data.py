@@ -48,3 +48,18 @@ def test_cues_lead_to_accounts_logins_and_secrets(documents):
 def test_clean_and_null_texts_stay(documents):
     rows = {r.doc_id: r.redacted for r in redact_personal_data(documents([(1, "No data, só."), (2, None), (3, "")])).collect()}
     assert rows == {1: "No data, só.", 2: None, 3: ""}
+
+
+def test_secrets_keep_whole_letters(documents):
+    # Made-up secrets; in UTF-8, their letters hold bytes that are white space in Latin-1.
+    secrets = ["abcdefgà", "Ångström12", "x y z1", "àÅàÅàÅ", "ключ\u0085и7"]
+    for secret in secrets:
+        row = redact_personal_data(documents([(1, f"Å password: {secret} rest à")])).first()
+        assert row.redacted == "Å password: [secret] rest à"
+
+
+def test_whole_schemes_are_read(documents):
+    text = "1+postgresql+psycopg2://me:word1@host/db " + "a" * 40 + "://b:c@d 9://e:f@g"
+    row = redact_personal_data(documents([(1, text)])).first()
+    assert [text[s.start:s.end] for s in row.spans if s.kind == "login"] == [
+        "postgresql+psycopg2://me:word1@", "a" * 40 + "://b:c@"]
