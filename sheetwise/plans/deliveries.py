@@ -56,6 +56,28 @@ def winning_files(files: DataFrame) -> DataFrame:
             .select("file_id", *SET_KEYS, "dataset", "path"))
 
 
+def latest_terms(terms: DataFrame) -> DataFrame:
+    """The last of each dataset's ``winning_terms``."""
+    last = F.max(F.struct("path", "modified_at", "file_id", "valid_from")).alias("_last")
+    return terms.groupBy(*SET_KEYS, "dataset").agg(last).select(*SET_KEYS, "dataset", "_last.*")
+
+
+def winning_terms(files: DataFrame) -> DataFrame:
+    """Every file that ever won its (set, dataset), and ``valid_from``, the landing moment since which it did.
+
+    The winner is the latest path's latest revision among all files landed so
+    far, so it is a running maximum, and no file wins again after another.
+    ``files`` needs ``dataset``; files that landed at the same moment compete at once.
+    """
+    keys = [*SET_KEYS, "dataset"]
+    moments = files.groupBy(*keys, "landed_at").agg(F.max(F.struct("path", "modified_at", "file_id")).alias("_best"))
+    in_order = Window.partitionBy(*keys).orderBy("landed_at")
+    return (moments.withColumn("_winner", F.max("_best").over(in_order))
+            .withColumn("_before", F.lag("_winner").over(in_order))
+            .filter(~F.col("_winner").eqNullSafe(F.col("_before")))
+            .select(*keys, "_winner.*", F.col("landed_at").alias("valid_from")))
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Collapse rows a decoder delivered twice: equal (file_id, row_no) rows are copies."""
     return rows.dropDuplicates(["file_id", "row_no"])
@@ -69,7 +91,11 @@ def current_grid(files: DataFrame, rows: DataFrame) -> DataFrame:
     sheet holds at most 1,048,576 rows by the workbook format, so one sheet
     per task is a bounded group.
     """
-    winners = winning_files(files)
+    return grid_of(winning_files(files), rows)
+
+
+def grid_of(winners: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every sheet row of the given files (file_id, set, dataset, path), once."""
     joined = rows.select("file_id", "row_no", "cells").join(winners, "file_id")
     # A file has one set, dataset and path.  With these among the keys, and in the sheet
     # windows' keys, a filter on the dataset reaches the files before any row is shuffled.

@@ -10,7 +10,11 @@ from grids import DATA_DIR
 from sheetwise import jobs
 from sheetwise.session import run_folder
 from sheetwise.sources.tables import read_table
+from sheetwise.plans.deliveries import winning_terms
+from sheetwise.plans.tables import Inputs
 from sheetwise.streaming import jobs as sj
+from sheetwise.streaming.history import FactHistory
+from sheetwise.streaming.store import SetStore
 
 
 def month():
@@ -95,7 +99,6 @@ def test_upsert_replay_equals_current_facts(spark, root):
 
 
 def test_late_older_delivery_changes_nothing(spark, root):
-    from sheetwise.streaming.store import SetStore
     files = read_table(spark, root, "sheet_files")
     rows = read_table(spark, root, "sheet_rows")
     folder = run_folder(spark, f"test_late_{uuid.uuid4().hex}")
@@ -119,3 +122,64 @@ def test_monthly_batches_equal_the_batch_grid(spark, root):
     got = sj.ingested_grid(store)
     expected = jobs.ingest_workbooks(spark, root)
     assert rows_of(got, got.columns) == rows_of(expected, got.columns)
+
+
+def test_generations_keep_the_grid_and_the_replayed_batch(spark, root):
+    store = SetStore(spark, run_folder(spark, "test_generations"), read_table(spark, root, "sheet_rows"), compact_every=2)
+    files = read_table(spark, root, "sheet_files")
+    months = landing_years(spark, root)
+    for k, m in enumerate(months):
+        store.merge(files.filter(month() == m), k)
+        if k in (1, 2):         # as after a stop between the commit and the stream's own checkpoint
+            store.merge(files.filter(month() == m), k)
+    assert store.generation() >= len(months) // 2
+    got, expected = sj.ingested_grid(store), jobs.ingest_workbooks(spark, root)
+    assert rows_of(got, got.columns) == rows_of(expected, got.columns)
+    assert store.landed_files().count() == files.count()
+
+
+@pytest.fixture(scope="module")
+def history_root():
+    return f"{DATA_DIR}/odd"
+
+
+def test_fact_history_equals_every_moment(spark, history_root):
+    """Streamed in uneven pieces with a restart and a replay, each moment's facts are those computed anew."""
+    files = read_table(spark, history_root, "sheet_files").cache()
+    moments = sorted(r[0] for r in files.select("landed_at").distinct().collect())
+    folder = run_folder(spark, "test_history")
+    cuts = [moments[0], moments[len(moments) // 5], moments[len(moments) // 2], None]
+    for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        piece = files.filter((F.col("landed_at") >= start) & (F.lit(end is None) | (F.col("landed_at") < F.lit(end))))
+        history = FactHistory(Inputs(spark, history_root), folder, compact_every=2)
+        history.merge(piece, k)
+        if k == 1:
+            history.merge(piece, k)
+    revised = files.join(files.groupBy("path").count().filter("count > 1"), "path", "left_semi")
+    for moment in [moments[3], *(r[0] for r in revised.select("landed_at").orderBy("landed_at").limit(1).collect()), moments[-1]]:
+        got, expected = history.as_of(moment), jobs.facts_as_of(spark, history_root, str(moment))
+        assert rows_of(got, got.columns) == rows_of(expected, got.columns), moment
+    whole = FactHistory(Inputs(spark, history_root), run_folder(spark, "test_history"))
+    whole.merge(files, 0)
+    columns = history.intervals().columns
+    assert rows_of(whole.intervals(), columns) == rows_of(history.intervals(), columns)
+    files.unpersist()
+
+
+def test_streamed_history_resumes(spark, root):
+    folder = run_folder(spark, "test_stream_history")
+    months = landing_years(spark, root)
+    stage(spark, root, f"{folder}/landing", months[:2])
+    sj.stream_into(sj.fact_history(spark, root, f"{folder}/store"), f"{folder}/landing")
+    stage(spark, root, f"{folder}/landing", months[2:])
+    history = sj.fact_history(spark, root, f"{folder}/store")
+    sj.stream_into(history, f"{folder}/landing")
+    got, expected = history.current(), jobs.facts_as_of(spark, root, "2999-01-01 00:00:00")
+    assert rows_of(got, got.columns) == rows_of(expected, got.columns)
+
+
+def test_winners_change_at_their_moment(spark):
+    rows = [("b.x", 5, 1, 10), ("b.x", 4, 2, 11), ("a.x", 9, 3, 12), ("b.x", 5, 4, 13), ("c.x", 1, 6, 14), ("c.x", 2, 5, 14), ("b.x", 8, 7, 15)]
+    files = spark.createDataFrame([("p", "k", "r", "d", *r) for r in rows],
+                                  "publisher string, commodity string, release string, dataset string, path string, modified_at int, file_id int, landed_at int")
+    assert sorted((r.file_id, r.valid_from) for r in winning_terms(files).collect()) == [(1, 10), (4, 13), (5, 14)]
