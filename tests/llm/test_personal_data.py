@@ -52,7 +52,7 @@ def test_clean_and_null_texts_stay(documents):
 
 def test_secrets_keep_whole_letters(documents):
     # Made-up secrets; in UTF-8, their letters hold bytes that are white space in Latin-1.
-    secrets = ["abcdefgà", "Ångström12", "x y z1", "àÅàÅàÅ", "ключ\u0085и7"]
+    secrets = ["abcdefgà", "Ångström12", "x\u00a0y\u00a0z1", "àÅàÅàÅ", "ключ\u0085и7"]
     for secret in secrets:
         row = redact_personal_data(documents([(1, f"Å password: {secret} rest à")])).first()
         assert row.redacted == "Å password: [secret] rest à"
