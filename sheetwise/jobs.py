@@ -118,11 +118,11 @@ def population_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_entity_share(spark: SparkSession, root: str) -> DataFrame:
-    return tables.combined_entity_share(Inputs(spark, root).trade_tagged)
+    return tables.combined_entity_share(Inputs(spark, root).trade_rows())
 
 
 def combined_split_audit(spark: SparkSession, root: str) -> DataFrame:
-    return tables.combined_split_audit(Inputs(spark, root).trade_tagged)
+    return tables.combined_split_audit(Inputs(spark, root).trade_rows())
 
 
 def build_producer_cropyear(spark: SparkSession, root: str) -> DataFrame:
@@ -141,16 +141,11 @@ def build_imports_re_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_grower_vs_indicator(spark: SparkSession, root: str) -> DataFrame:
-    t = Inputs(spark, root)
-    return tables.grower_vs_indicator(t.grower_prices, sheets.annual_indicators(t.indicator_prices))
+    return Inputs(spark, root).grower_vs_indicator
 
 
 # Reports ---------------------------------------------------------------
 
-def _grower_vs_indicator(t: Inputs) -> DataFrame:
-    return tables.grower_vs_indicator(t.grower_prices, sheets.annual_indicators(t.indicator_prices))
-
-
 def _producer_cropyear(t: Inputs) -> DataFrame:
     return tables.producer_cropyear(t.stock_ledger, t.population, t.name_aliases)
 
@@ -169,7 +164,7 @@ def production_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grower_price_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.grower_price_summary(_grower_vs_indicator(Inputs(spark, root)))
+    return reports.grower_price_summary(Inputs(spark, root).grower_vs_indicator)
 
 
 def sheet_total_check(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +208,7 @@ def stock_to_use_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grower_share_of_indicator(spark: SparkSession, root: str) -> DataFrame:
-    return reports.grower_share_of_indicator(_grower_vs_indicator(Inputs(spark, root)))
+    return reports.grower_share_of_indicator(Inputs(spark, root).grower_vs_indicator)
 
 
 def indicator_monthly_change(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +264,7 @@ def world_trade_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_pass_through(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_pass_through(_grower_vs_indicator(Inputs(spark, root)))
+    return reports.price_pass_through(Inputs(spark, root).grower_vs_indicator)
 
 
 def suggest_name_aliases(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Entity reconciliation: former composites rebuilt from parts, jointly reported pairs split.
 
 Lookups (composite members, combined entities) are small and broadcast.
-The split of a jointly reported pair is computed with windows over one
-sheet, so it adds no shuffle and no self-join to the trade pipeline.
+The split of a jointly reported pair is computed on the cells of its sheet
+rows, before years become rows of their own.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwise.functions.numbers import from_thousands
+from sheetwise.functions.numbers import from_thousands, to_number, to_year
+from sheetwise.operators.grid import sheet_window
 from sheetwise.operators.lookups import bounded_broadcast
 
 SET_KEYS = ["publisher", "commodity", "release"]
@@ -59,56 +60,44 @@ def entity_roles(combined: DataFrame) -> DataFrame:
         )).alias("_r")).select("combined", "since_year", "_r.name", "_r.role")
 
 
-def tag_combined(long: DataFrame, combined: DataFrame, applies=None) -> DataFrame:
-    """Tag rows that belong to a combined-entity rule with ``combined``, ``since_year`` and ``role``.
+def split_combined(body: DataFrame, combined: DataFrame, applies) -> DataFrame:
+    """Estimate the parts of each jointly reported pair from the combined figure.
 
-    Other rows keep null tags.  ``applies`` limits tagging to rows where it
-    holds (for instance, member sheets only).  The rules are a small lookup
-    and are broadcast.
-    """
-    roles = bounded_broadcast(entity_roles(combined).withColumnRenamed("name", "_role_name"))
-    cond = long["country"] == roles["_role_name"]
-    if applies is not None:
-        cond = cond & applies
-    return long.join(roles, cond, "left").drop("_role_name")
-
-
-def split_combined(tagged: DataFrame) -> DataFrame:
-    """Fill the parts of each jointly reported pair from the combined figure.
-
-    ``tagged`` comes from ``tag_combined`` and carries ``file_id``: one sheet
-    is one set and dataset, so every quantity below is a window over one
-    sheet and, as the rows arrive partitioned by sheet, needs no shuffle.
+    ``body`` has the labelled body rows of sheets, with ``cells`` and
+    ``header_cells``, and ``applies`` says which of them may belong to a pair.
+    The pair's three rows have a cell for each year, so column by column:
 
     * ``share = sum(A) / sum(A + B over years with both)``, A and B being the
       first and second part in years from ``since_year`` on.  A year with A
       but no B adds to the numerator only, so the share can exceed 1; a zero
       or empty denominator gives null.
-    * A part's missing value in a year with a combined value ``c`` becomes
-      ``c * share`` (first part) or ``c * (1 - share)`` (second part);
-      reported values win and no rows are added.
+    * A part is estimated in a year with a combined value ``c`` as
+      ``c * share`` (first part) or ``c * (1 - share)`` (second part).
 
-    Adds ``share``, ``combined_value`` and ``filled`` (the value after
-    filling); the caller drops the combined rows.
+    Adds ``combined``, ``part`` (combined, first or second), ``share`` and
+    ``estimates``, a value for each header cell; all are null in other rows.
+    If a name stands on several rows of a sheet, the first found serves the others.
     """
-    per_year = Window.partitionBy("file_id", "combined", "calendar_year")
-    per_rule = Window.partitionBy("file_id", "combined")
-    is_a = F.col("role") == "first"
-    is_b = F.col("role") == "second"
-    recent = F.col("calendar_year") >= F.col("since_year")
-    t = tagged.withColumns({
-        "_a_y": F.sum(F.when(is_a, F.col("value"))).over(per_year),
-        "_b_y": F.sum(F.when(is_b, F.col("value"))).over(per_year),
-        "combined_value": F.first(F.when(F.col("role") == "combined", F.col("value")),
-                                  ignorenulls=True).over(per_year),
-    })
-    both = F.col("_a_y").isNotNull() & F.col("_b_y").isNotNull()
-    num = F.sum(F.when(is_a & recent, F.col("value"))).over(per_rule)
-    den = F.sum(F.when(is_a & recent & both, F.col("_a_y") + F.col("_b_y"))).over(per_rule)
-    t = t.withColumns({"_num": num, "_den": den})
-    share = F.when(F.col("_den") != 0, F.col("_num") / F.col("_den"))
-    t = t.withColumn("share", F.when(F.col("combined").isNotNull(), share))
-    estimate = (F.when(is_a, F.col("combined_value") * F.col("share"))
-                .when(is_b, F.col("combined_value") * (F.lit(1.0) - F.col("share"))))
-    return (t.withColumn("filled", F.coalesce(F.col("value"), estimate))
-            .drop("_a_y", "_b_y", "_num", "_den"))
+    roles = bounded_broadcast(entity_roles(combined).withColumnRenamed("name", "_name").withColumnRenamed("role", "part"))
+    tagged = body.join(roles, (body["label"] == roles["_name"]) & applies, "left").drop("_name")
+    in_pair = F.col("combined").isNotNull()
+    own = F.struct("combined", "part", F.transform("header_cells", lambda _, i: to_number(F.get("cells", i))).alias("values"))
+    rows = F.collect_list(F.when(in_pair, own)).over(sheet_window())
+
+    def values(part: str):
+        return F.get(F.filter("_rows", lambda r: (r["combined"] == F.col("combined")) & (r["part"] == part)), F.lit(0))["values"]
+
+    years = F.transform("header_cells", lambda h, i: F.struct(
+        F.when(i > 0, to_year(h)).alias("year"), F.get("_a", i).alias("a"), F.get("_b", i).alias("b"), F.get("_c", i).alias("c")))
+    recent = F.filter("_years", lambda y: (y["year"] >= F.col("since_year")) & y["a"].isNotNull())
+    part = F.aggregate("_recent", F.lit(0.0), lambda total, y: total + y["a"])
+    both = F.aggregate("_recent", F.lit(0.0), lambda total, y: total + F.coalesce(y["a"] + y["b"], F.lit(0.0)))
+    estimate = F.transform("_years", lambda y: F.when(F.col("part") == "first", y["c"] * F.col("share"))
+                           .when(F.col("part") == "second", y["c"] * (F.lit(1.0) - F.col("share"))))
+    return (tagged.withColumn("_rows", rows)
+            .withColumns({f"_{k}": F.when(in_pair, values(p)) for k, p in (("a", "first"), ("b", "second"), ("c", "combined"))})
+            .withColumn("_years", F.when(in_pair, years))
+            .withColumn("_recent", recent).withColumns({"_part": part, "_both": both})
+            .withColumn("share", F.when(F.col("_both") != 0, F.col("_part") / F.col("_both")))
+            .withColumn("estimates", estimate)
+            .drop("since_year", "_rows", "_a", "_b", "_c", "_years", "_recent", "_part", "_both"))

@@ -16,14 +16,14 @@ from sheetwise.operators.lookups import bounded_broadcast
 SET_KEYS = ["publisher", "commodity", "release"]
 
 
-def facts_from_tagged(tagged: DataFrame) -> DataFrame:
+def facts_from_trade(rows: DataFrame) -> DataFrame:
     """Facts from one pass of crop-year and trade rows after the combined split.
 
     Crop-year periods are the header label; trade periods are the calendar
     year as text.  Combined rows are dropped, as in the trade table.
     """
     crop = F.col("dataset").isin(*PRODUCER_CROP_DATASETS)
-    kept = tagged.filter(F.col("role").isNull() | (F.col("role") != "combined"))
+    kept = rows.filter(F.col("part").isNull() | (F.col("part") != "combined"))
     period = F.when(crop, F.col("header")).otherwise(F.col("calendar_year").cast("string"))
     return kept.select(*SET_KEYS, "dataset", "country", period.alias("period"),
                        F.col("filled").alias("value_1k_bags"), "file_id")

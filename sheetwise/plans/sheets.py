@@ -20,8 +20,9 @@ from sheetwise.functions.text import (
     PRODUCER_CROP_DATASETS, PRODUCER_DATASETS, RECIPE_DATASETS, has_recipe, indicator_slug,
     section_name, slug,
 )
+from sheetwise.operators.entities import split_combined
 from sheetwise.operators.grid import (
-    HEADER_ROW, any_non_null, fill_down_heading, melt_body, sheet_body, sheet_values,
+    HEADER_ROW, any_non_null, fill_down_heading, melt_body, rows_so_far, sheet_body, sheet_values,
     with_label_roles, with_sheet_context,
 )
 from sheetwise.operators.lookups import bounded_broadcast
@@ -44,6 +45,21 @@ def sheet_facts(grid: DataFrame, label_rules: DataFrame, datasets) -> DataFrame:
         "position", "header", "raw_value", "value")
 
 
+def trade_facts(grid: DataFrame, label_rules: DataFrame, combined: DataFrame,
+                datasets=MEMBER_DATASETS + NONMEMBER_DATASETS) -> DataFrame:
+    """``sheet_facts`` with the jointly reported pair of member sheets split into its parts.
+
+    Adds ``combined`` and ``part`` (the pair's rule and which of its names the
+    row is), ``share`` and ``filled``: the value, or else its estimate.
+    """
+    body = fill_down_heading(with_label_roles(sheet_body(grid.filter(F.col("dataset").isin(*datasets))),
+                                              bounded_broadcast(label_rules)))
+    body = split_combined(body, combined, F.col("dataset").isin(*MEMBER_DATASETS) & _not_role("exclude"))
+    return sheet_values(body).select(
+        *SET_KEYS, "dataset", "file_id", "label", "role", "heading", "header", "value", "combined", "part", "share",
+        F.coalesce("value", F.get("estimates", F.col("position"))).alias("filled"))
+
+
 def _not_role(*roles: str):
     return F.col("role").isNull() | ~F.col("role").isin(*roles)
 
@@ -84,7 +100,7 @@ def tidy_producer_calendar(facts: DataFrame) -> DataFrame:
 
 def trade_rows(facts: DataFrame, region_map: DataFrame,
                datasets=MEMBER_DATASETS + NONMEMBER_DATASETS) -> DataFrame:
-    """Member and non-member trade rows before the combined pair is split.
+    """Member and non-member trade rows from ``trade_facts``, those of the combined pair still among them.
 
     Member sheets drop their exclude rows and take the region from the
     region lookup (null when the country is not in it); non-member sheets
@@ -106,7 +122,7 @@ def trade_rows(facts: DataFrame, region_map: DataFrame,
         F.col("label").alias("country"),
         F.when(member, F.lit("member")).otherwise(F.lit("non-member")).alias("ico_member"),
         to_year(F.col("header")).alias("calendar_year"),
-        F.col("value"), "header",
+        "value", "header", "combined", "part", "share", "filled",
     )
 
 
@@ -123,6 +139,16 @@ def tidy_grower_prices(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_year_rows(body: DataFrame) -> DataFrame:
+    """Indicator body rows with the cells of the year row above (``year_cells``), its year, and their own month."""
+    cell0 = F.get(F.col("cells"), 0)
+    is_year = F.coalesce(cell0.rlike(r"^[0-9]{4}"), F.lit(False))
+    return (body.withColumn("is_year_row", is_year)
+            .withColumn("year_cells", F.last(F.when(is_year, F.col("cells")), ignorenulls=True).over(rows_so_far()))
+            .withColumn("calendar_year", to_year(F.get("year_cells", 0)))
+            .withColumn("calendar_month", cell0))
+
+
 def indicator_cells(grid: DataFrame) -> DataFrame:
     """Indicator sheet cells with the year row above each row carried down.
 
@@ -130,24 +156,13 @@ def indicator_cells(grid: DataFrame) -> DataFrame:
     hold the published annual price; every other body row is a month.  A year
     row whose label is no number gives its months no year, not the one before.
     """
-    g = grid.filter(F.col("dataset").isin(*INDICATOR_DATASETS))
-    body = sheet_body(g)
-    cell0 = F.get(F.col("cells"), 0)
-    is_year = F.coalesce(cell0.rlike(r"^[0-9]{4}"), F.lit(False))
-    w = (Window.partitionBy("file_id", "dataset").orderBy("row_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    body = (body.withColumn("is_year_row", is_year)
-            .withColumn("_year_row", F.last(F.when(is_year, F.col("row_no")), ignorenulls=True).over(w))
-            .withColumn("_year_cells", F.last(F.when(is_year, F.col("cells")), ignorenulls=True).over(w))
-            .withColumn("calendar_year", to_year(F.get(F.col("_year_cells"), 0)))
-            .withColumn("calendar_month", cell0))
+    body = with_year_rows(sheet_body(grid.filter(F.col("dataset").isin(*INDICATOR_DATASETS))))
     long = melt_body(body)
     return long.select(
         *SET_KEYS, "file_id", "row_no", "is_year_row", "calendar_year", "calendar_month",
         indicator_slug(F.col("header")).alias("indicator_name"),
         to_number(F.col("raw_value")).alias("cents"),
-        F.when(F.col("_year_row").isNotNull(),
-               to_number(F.get(F.col("_year_cells"), F.col("position")))).alias("cents_ann"),
+        to_number(F.get("year_cells", F.col("position"))).alias("cents_ann"),
     )
 
 
@@ -170,6 +185,31 @@ def annual_indicators(indicator_prices: DataFrame) -> DataFrame:
         "indicator_price_cents_per_lb_ann", "indicator_price_dollars_per_lb_ann")
 
 
+def grower_vs_indicator(grid: DataFrame, label_rules: DataFrame) -> DataFrame:
+    """Grower prices beside the published annual price of their category, from one pass over both sheets.
+
+    A set's rows of one category and year meet in one window: a price for each
+    country, and from the ``January`` row of the indicator sheet the annual one.
+    """
+    grower = F.col("dataset").isin(*GROWER_DATASETS)
+    body = sheet_body(grid.filter(F.col("dataset").isin(*GROWER_DATASETS, *INDICATOR_DATASETS)))
+    body = with_year_rows(fill_down_heading(with_label_roles(body, bounded_broadcast(label_rules))))
+    wanted = F.when(grower, _not_role("heading", "exclude")).otherwise(~F.col("is_year_row") & (F.col("calendar_month") == "January"))
+    prices = melt_body(body.filter(wanted)).select(
+        *SET_KEYS, "label", grower.alias("_grower"),
+        F.when(grower, slug(F.col("heading"))).otherwise(indicator_slug(F.col("header"))).alias("indicator_name"),
+        F.when(grower, to_year(F.col("header"))).otherwise(F.col("calendar_year")).alias("calendar_year"),
+        to_number(F.when(grower, F.col("raw_value")).otherwise(F.get("year_cells", F.col("position")))).alias("_cents"))
+    same = Window.partitionBy(*SET_KEYS, "indicator_name", "calendar_year")
+    known = F.col("indicator_name").isNotNull() & F.col("calendar_year").isNotNull()
+    annual = F.when(known, F.max(F.when(~F.col("_grower"), F.col("_cents"))).over(same))
+    return (prices.withColumn("_annual", annual).filter("_grower").select(
+        *SET_KEYS, F.col("label").alias("country"), "indicator_name", "calendar_year",
+        F.col("_cents").alias("price_paid_cents_per_lb"), cents_to_dollars(F.col("_cents")).alias("price_paid_dollars_per_lb"),
+        F.col("_annual").alias("indicator_price_cents_per_lb_ann"),
+        cents_to_dollars(F.col("_annual")).alias("indicator_price_dollars_per_lb_ann")))
+
+
 def sheet_cells_long(grid: DataFrame) -> DataFrame:
     """Generic melt of every current sheet: body rows times labelled columns, raw text."""
     rules = {}

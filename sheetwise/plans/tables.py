@@ -65,17 +65,15 @@ class Inputs(Tables):
     def producer_calendar(self) -> DataFrame:
         return sheets.tidy_producer_calendar(self.facts)
 
-    @cached_property
-    def trade_tagged(self) -> DataFrame:
-        """Trade rows with the combined-entity rule tags, share and filled values."""
-        rows = sheets.trade_rows(self.facts, self.region_map)
-        member = F.col("dataset").isin(*MEMBER_DATASETS)
-        return entities.split_combined(entities.tag_combined(rows, self.combined_entities, member))
+    def trade_rows(self, datasets=MEMBER_DATASETS + NONMEMBER_DATASETS) -> DataFrame:
+        """Trade rows with the jointly reported pair split: its rule, part, share and filled values."""
+        cells = sheets.trade_facts(self.grid, self.label_rules, self.combined_entities, datasets)
+        return sheets.trade_rows(cells, self.region_map, datasets)
 
     @cached_property
     def trade(self) -> DataFrame:
         """Member and non-member trade after the split, with units and source file."""
-        return trade_table(self.trade_tagged)
+        return trade_table(self.trade_rows())
 
     @cached_property
     def member_trade(self) -> DataFrame:
@@ -93,6 +91,10 @@ class Inputs(Tables):
     def indicator_prices(self) -> DataFrame:
         return sheets.tidy_indicator_prices(self.grid)
 
+    @cached_property
+    def grower_vs_indicator(self) -> DataFrame:
+        return sheets.grower_vs_indicator(self.grid, self.label_rules)
+
     @cached_property
     def stock_ledger(self) -> DataFrame:
         return ledger.stock_ledger(self.producer_crop)
@@ -100,37 +102,33 @@ class Inputs(Tables):
     @cached_property
     def tidy_facts(self) -> DataFrame:
         """Producer crop-year, member and non-member facts with their source file."""
-        datasets = PRODUCER_CROP_DATASETS + MEMBER_DATASETS + NONMEMBER_DATASETS
-        rows = sheets.trade_rows(self.facts, self.region_map, datasets)
-        member = F.col("dataset").isin(*MEMBER_DATASETS)
-        tagged = entities.split_combined(entities.tag_combined(rows, self.combined_entities, member))
-        return facts.facts_from_tagged(tagged)
+        return facts.facts_from_trade(self.trade_rows(PRODUCER_CROP_DATASETS + MEMBER_DATASETS + NONMEMBER_DATASETS))
 
 
 TRADE_COLUMNS = TRADE_KEYS + ["region", "country", "ico_member", "calendar_year",
                               "value_1k_bags", "value_kg", "value_lb"]
 
 
-def trade_table(tagged: DataFrame) -> DataFrame:
+def trade_table(rows: DataFrame) -> DataFrame:
     """Trade after the split: combined rows dropped, filled values in mass units."""
-    kept = tagged.filter(F.col("role").isNull() | (F.col("role") != "combined"))
+    kept = rows.filter(F.col("part").isNull() | (F.col("part") != "combined"))
     return kept.select(
         *TRADE_KEYS, "region", "country", "ico_member", "calendar_year",
         *[c.alias(n) for n, c in mass_units(F.col("filled"), "value").items()], "file_id")
 
 
-def combined_entity_share(tagged: DataFrame) -> DataFrame:
+def combined_entity_share(rows: DataFrame) -> DataFrame:
     """The first part's share of each jointly reported pair, per set and member dataset."""
-    rules = tagged.filter(F.col("combined").isNotNull())
+    rules = rows.filter(F.col("combined").isNotNull())
     return rules.groupBy(*TRADE_KEYS, "combined").agg(F.first("share").alias("share"))
 
 
-def combined_split_audit(tagged: DataFrame) -> DataFrame:
+def combined_split_audit(rows: DataFrame) -> DataFrame:
     """Per year, the combined figure beside both parts as reported and as filled."""
-    rules = tagged.filter(F.col("combined").isNotNull())
+    rules = rows.filter(F.col("combined").isNotNull())
 
-    def pick(role: str, col: str):
-        return F.first(F.when(F.col("role") == role, F.col(col)), ignorenulls=True)
+    def pick(part: str, col: str):
+        return F.first(F.when(F.col("part") == part, F.col(col)), ignorenulls=True)
 
     g = rules.groupBy(*TRADE_KEYS, "combined", "calendar_year").agg(
         pick("combined", "value").alias("_combined"),
@@ -191,7 +189,7 @@ def imports_re_exports(trade: DataFrame, population: DataFrame, aliases: DataFra
 
 
 def grower_vs_indicator(grower: DataFrame, annual: DataFrame) -> DataFrame:
-    """Each grower price beside the annual indicator price of its category and year."""
+    """Each grower price beside the annual indicator price of its category and year, from their tidy tables."""
     keys = SET_KEYS + ["indicator_name", "calendar_year"]
     j = grower.join(annual, keys, "left")
     return j.select(*SET_KEYS, "country", "indicator_name", "calendar_year",

@@ -1,30 +1,28 @@
 """Combined-entity split and population composites on the worked examples."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from grids import make_grid
 from sheetwise.operators import entities
-from sheetwise.plans import tables
+from sheetwise.plans import sheets, tables
 from sheetwise.sources.tables import COMBINED_ENTITIES, COMPOSITE_MEMBERS, NAME_ALIASES, POPULATION_ESTIMATES
 
-LONG = "publisher string, commodity string, release string, dataset string, file_id bigint, country string, calendar_year int, value double"
 
+def split(spark, rules, values):
+    """One sheet with the pair's three rows among others: {(part, year): filled value} and the shares."""
+    cells = [[None if v is None else str(v) for v in row] for row in zip(*values)]
+    sheet = [(4, ["Calendar years", *cells[0]]), (5, ["Belgium/Luxembourg", *cells[3]]), (6, ["France", *["1"] * len(values)]),
+             (7, ["Luxembourg", *cells[2]]), (8, [" Belgium", *cells[1]]), (9, ["Footer"])]
+    rule = spark.createDataFrame([("Belgium/Luxembourg", "Belgium", "Luxembourg", 1999), ("A/B", "A", "B", 1990)], COMBINED_ENTITIES)
+    facts = sheets.trade_facts(make_grid(spark, {("imports", 1): sheet}), rules, rule)
+    rows = sheets.trade_rows(facts, spark.createDataFrame([], "country string, region string")).collect()
+    assert {(r.share, r.filled) for r in rows if r.country == "France"} == {(None, 1.0)}
+    return ({(r.country, r.calendar_year): r.filled for r in rows if r.part in ("first", "second")},
+            {r.share for r in rows if r.combined})
 
-def split(spark, values):
-    rows = []
-    for year, b, lux, both in values:
-        for name, v in (("Belgium", b), ("Luxembourg", lux), ("Belgium/Luxembourg", both)):
-            rows.append(("p", "k", "r", "imports", 1, name, year, v))
-    long = spark.createDataFrame(rows, LONG)
-    rule = spark.createDataFrame([("Belgium/Luxembourg", "Belgium", "Luxembourg", 1999)], COMBINED_ENTITIES)
-    tagged = entities.split_combined(entities.tag_combined(long, rule))
-    out = {(r.country, r.calendar_year): r.filled for r in tagged.filter(F.col("role") != "combined").collect()}
-    share = {r.share for r in tagged.filter(F.col("combined").isNotNull()).collect()}
-    return out, share
 
-
-def test_split_worked_example(spark):
-    out, share = split(spark, [(1997, None, None, 200.0), (1998, 50.0, None, 80.0),
+def test_split_worked_example(spark, rules):
+    out, share = split(spark, rules, [(1997, None, None, 200.0), (1998, 50.0, None, 80.0),
                                (1999, 90.0, 10.0, None), (2000, 60.0, 40.0, None)])
     assert share == {0.75}
     assert out[("Belgium", 1997)] == 150 and out[("Luxembourg", 1997)] == 50
@@ -32,8 +30,8 @@ def test_split_worked_example(spark):
     assert out[("Belgium", 1999)] == 90 and out[("Luxembourg", 2000)] == 40
 
 
-def test_split_share_can_exceed_one(spark):
-    out, share = split(spark, [(1997, None, None, 200.0), (1998, 50.0, None, 80.0),
+def test_split_share_can_exceed_one(spark, rules):
+    out, share = split(spark, rules, [(1997, None, None, 200.0), (1998, 50.0, None, 80.0),
                                (1999, 90.0, 10.0, None), (2000, 60.0, None, None)])
     assert share == {1.5}
     assert out[("Belgium", 1997)] == 300 and out[("Luxembourg", 1997)] == -100
@@ -41,8 +39,8 @@ def test_split_share_can_exceed_one(spark):
     assert out[("Luxembourg", 2000)] is None
 
 
-def test_split_parts_sum_to_combined_where_both_filled(spark):
-    out, _ = split(spark, [(1997, None, None, 200.0), (1999, 90.0, 10.0, None)])
+def test_split_parts_sum_to_combined_where_both_filled(spark, rules):
+    out, _ = split(spark, rules, [(1997, None, None, 200.0), (1999, 90.0, 10.0, None)])
     assert out[("Belgium", 1997)] + out[("Luxembourg", 1997)] == pytest.approx(200)
 
 

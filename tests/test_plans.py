@@ -63,3 +63,21 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = physical(t.sheet_files.filter(F.col("landed_at") <= F.lit("2022-06-30").cast("timestamp"))
                     .select("file_id"))
     assert "PushedFilters: [IsNotNull(landed_at), LessThanOrEqual(landed_at," in plan
+
+
+@pytest.mark.parametrize("name", ["tidy_member_trade", "tidy_nonmember_trade", "build_imports_re_exports", "value_coverage"])
+def test_cells_are_not_sorted_to_split_the_pair(spark, sf001, name):
+    plan = physical(getattr(jobs, name)(spark, sf001))
+    assert "Sort [" not in plan[:plan.index("Generate posexplode")]
+
+
+@pytest.mark.parametrize("name", ["build_grower_vs_indicator", "grower_share_of_indicator", "grower_price_summary", "price_pass_through"])
+def test_growers_and_indicators_come_from_one_scan(spark, sf001, name):
+    plan = physical(getattr(jobs, name)(spark, sf001))
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "cells" in line]) == 1
+
+
+def test_nonmember_trade_reads_no_member_sheet(spark, sf001):
+    plan = jobs.tidy_nonmember_trade(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "non_member_imports" in plan[plan.index("RepartitionByExpression"):]
+    assert "IN (imports,re_exports)" not in plan[plan.index("RepartitionByExpression"):]

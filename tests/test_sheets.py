@@ -59,6 +59,11 @@ def test_rows_above_first_heading_get_null(spark, rules):
     assert got == {"Beta": None, "Gamma": "July"}
 
 
+def trade_facts(spark, grid, rules, datasets):
+    none = spark.createDataFrame([], "combined string, first_part string, second_part string, since_year int")
+    return sheets.trade_facts(grid, rules, none, datasets)
+
+
 def nonmember_grid(spark):
     return make_grid(spark, {
         ("non_member_imports", 2): [
@@ -74,7 +79,7 @@ def nonmember_grid(spark):
 
 
 def test_nonmember_sheet(spark, rules):
-    facts = sheets.sheet_facts(nonmember_grid(spark), rules, ["non_member_imports"])
+    facts = trade_facts(spark, nonmember_grid(spark), rules, ["non_member_imports"])
     rows = sheets.trade_rows(facts, spark.createDataFrame([], "country string, region string"))
     got = sorted((r.region, r.country, r.calendar_year, r.value) for r in rows.collect())
     assert got == [("Africa", "Algeria", 1990, 7.0), ("Asia & Oceania", "China (Mainland)", 1990, 6.0),
@@ -83,11 +88,10 @@ def test_nonmember_sheet(spark, rules):
 
 
 def test_flow_pairing(spark, rules):
-    facts = sheets.sheet_facts(nonmember_grid(spark), rules,
-                               ["non_member_imports", "non_member_re_exports"])
+    facts = trade_facts(spark, nonmember_grid(spark), rules,
+                        ["non_member_imports", "non_member_re_exports"])
     rows = sheets.trade_rows(facts, spark.createDataFrame([], "country string, region string"))
-    combined = spark.createDataFrame([], "combined string, first_part string, second_part string, since_year int")
-    trade = trade_table(entities.split_combined(entities.tag_combined(rows, combined)))
+    trade = trade_table(rows)
     got = {r.country: (r.imports_1k_bags, r.re_exports_1k_bags) for r in pair_flows(trade).collect()}
     assert got == {"Algeria": (7.0, None), "China (Mainland)": (6.0, None),
                    "Hong Kong": (3.0, 1.0), "Macao": (None, 2.0)}
@@ -100,10 +104,9 @@ def test_unmapped_member_gives_one_row_per_year(spark, rules):
         ("re_exports", 5): [(4, ["Calendar years", "1990", "1991"]), (5, ["Nowhere", "0.5", None]),
                             (6, ["Footer"])],
     })
-    facts = sheets.sheet_facts(grid, rules, ["imports", "re_exports"])
+    facts = trade_facts(spark, grid, rules, ["imports", "re_exports"])
     rows = sheets.trade_rows(facts, spark.createDataFrame([("Elsewhere", "Europe")], "country string, region string"))
-    combined = spark.createDataFrame([], "combined string, first_part string, second_part string, since_year int")
-    paired = pair_flows(trade_table(entities.split_combined(entities.tag_combined(rows, combined)))).collect()
+    paired = pair_flows(trade_table(rows)).collect()
     assert sorted((r.region, r.country, r.calendar_year, r.imports_1k_bags, r.re_exports_1k_bags)
                   for r in paired) == [(None, "Nowhere", 1990, 1.0, 0.5), (None, "Nowhere", 1991, 2.0, None)]
 
