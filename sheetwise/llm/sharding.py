@@ -4,80 +4,88 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes that a document takes besides its text.
 ROW_BYTES = 16
-#: Units the heap deals out for each shard; more give finer balance.
-UNITS_PER_SHARD = 500
 #: Numbered ranges for each shard.
 RANGES = 64
+#: Distinct group sizes up to which their table is sent to every task.
+FEW_SIZES = 200_000
 
 
 def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + ROW_BYTES
 
 
-def deal(units: list[tuple], shards: int) -> list[tuple]:
-    """(shard, *unit) for units ending in their size: largest first, each to the least-loaded shard.
+def deal(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, list[int]]]:
+    """[(size, groups for each shard)] for the number of groups of each size, largest first.
 
-    Ties go by the unit's other fields and to the lower shard, so the outcome is fixed.
+    Every group goes to the shard with the smallest load so far, the lower one of
+    equals.  When many groups have one size, whole rounds over the shards are
+    dealt at once, with the same outcome as one group after another.
     """
-    heap = [(0, shard) for shard in range(shards)]
-    dealt = []
-    for unit in sorted(units, key=lambda u: (-u[-1], u[:-1])):
-        load, shard = heap[0]
-        heapq.heapreplace(heap, (load + unit[-1], shard))
-        dealt.append((shard, *unit))
+    heap, dealt = [(0, shard) for shard in range(shards)], []
+    for size, count in sorted(sizes, reverse=True):
+        given = [0] * shards
+        if count > shards:
+            def reached(level: int) -> list[int]:
+                return [max(0, (level - load) // size + 1) for load, _ in heap]
+            # The highest level that the groups can fill all shards up to.
+            low, high = heap[0][0] - 1, heap[0][0] + size * count
+            while low < high:
+                middle = (low + high + 1) // 2
+                low, high = (middle, high) if sum(reached(middle)) <= count else (low, middle - 1)
+            for (_, shard), groups in zip(heap, reached(low)):
+                given[shard] = groups
+            heap = [(load + size * given[shard], shard) for load, shard in heap]
+            heapq.heapify(heap)
+        for _ in range(count - sum(given)):
+            load, shard = heap[0]
+            heapq.heapreplace(heap, (load + size, shard))
+            given[shard] += 1
+        dealt.append((size, given))
     return dealt
 
 
-def assign_shards(docs: DataFrame, shards: int, text: str = "text",
-                  units_per_shard: int = UNITS_PER_SHARD) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, text: str = "text", few_sizes: int = FEW_SIZES) -> DataFrame:
     """Add ``size`` (bytes) and ``shard`` to every row; rows of equal texts share a shard.
 
-    A group of at least 1 in ``shards * units_per_shard`` of all bytes is a unit
-    of its own, and there can be no more than that many.  The others are too
-    small to matter one by one and are bundled by hash into as many units.  So
-    the heap on the driver deals out at most ``2 * shards * units_per_shard``
-    units at any input size.  Null texts form one group, empty ones another.
+    Groups of equal texts are dealt out by size.  The driver sees how many groups
+    have each size, and each group finds its shard by its number among those of
+    its size.  Null texts form one group, empty ones another; very long texts
+    count like others.
     """
-    spark, parts = docs.sparkSession, shards * units_per_shard
     sized = docs.withColumns({"size": text_bytes(text), "_group": F.xxhash64(F.col(text).isNull(), text)})
-    groups = sized.groupBy("_group").agg(F.sum("size").alias("bytes"))
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    alone = F.col("bytes") * parts >= F.lit(total)
-    units = (groups.select(alone.alias("alone"),
-                           F.when(alone, F.col("_group")).otherwise(F.pmod("_group", F.lit(parts))).alias("unit"), "bytes")
-             .groupBy("alone", "unit").agg(F.sum("bytes").alias("bytes")).collect())
-    dealt = deal([tuple(u) for u in units], shards)
-    single, bundle = (_lookup(spark, [(u, shard) for shard, a, u, _ in dealt if a == kind], name)
-                      for kind, name in ((True, "_group"), (False, "_bundle")))
-    return (sized.withColumn("_bundle", F.pmod("_group", F.lit(parts)))
-            .join(F.broadcast(single.withColumnRenamed("shard", "_own")), "_group", "left")
-            .join(F.broadcast(bundle.withColumnRenamed("shard", "_shared")), "_bundle", "left")
-            .withColumn("shard", F.coalesce("_own", "_shared"))
+    groups = sized.groupBy("_group").agg(F.sum("size").alias("bytes")).checkpoint()
+    sizes = [tuple(r) for r in groups.groupBy("bytes").count().toLocalIterator()]
+    # Each shard takes the groups numbered from its start on.
+    starts = [(size, [sum(given[:k]) for k in range(shards)]) for size, given in deal(sizes, shards)]
+    ranges = docs.sparkSession.createDataFrame(starts, "bytes bigint, starts array<bigint>")
+    numbered = number_rows(groups, "_group", within="bytes", few=False)
+    last = F.size(F.filter("starts", lambda s: s <= F.col("slot"))) - 1
+    placed = (numbered.join(F.broadcast(ranges) if len(starts) <= few_sizes else ranges, "bytes")
+              .select("_group", last.alias("shard")))
+    return (sized.drop("shard").join(placed, "_group")
             .select(*[c for c in docs.columns if c not in ("size", "shard")], "size", "shard"))
 
 
-def _lookup(spark: SparkSession, rows: list, key: str) -> DataFrame:
-    return spark.createDataFrame(rows, f"{key} bigint, shard int")
-
-
-def number_rows(rows: DataFrame, key: str, within: str = "shard", ranges: int = RANGES) -> DataFrame:
+def number_rows(rows: DataFrame, key: str, within: str = "shard", ranges: int = RANGES,
+                few: bool = True) -> DataFrame:
     """Add ``slot``: gapless numbers from 0 inside each value of ``within``.
 
     Rows are numbered in hash ranges of ``key``, which start where the ranges
     before them end, so no task holds all rows of a shard.  Only the counts of
-    the ranges are summed in one place.
+    the ranges are summed in one place.  ``few`` says that ``within`` has few
+    values, so that their ranges' starts can be sent to every task.
     """
     cut = rows.withColumn("_range", F.pmod(F.xxhash64(key), F.lit(ranges)))
     before = Window.partitionBy(within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (cut.groupBy(within, "_range").agg(F.count("*").alias("_rows"))
                .select(within, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
     place = F.row_number().over(Window.partitionBy(within, "_range").orderBy(key)) - 1
-    return (cut.withColumn("_place", place).join(F.broadcast(offsets), [within, "_range"])
+    return (cut.withColumn("_place", place).join(F.broadcast(offsets) if few else offsets, [within, "_range"])
             .withColumn("slot", (F.col("_place") + F.col("_offset")).cast("bigint"))
             .drop("_range", "_place", "_offset"))
 

@@ -1,3 +1,5 @@
+import heapq
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -5,23 +7,43 @@ from pyspark.sql import functions as F
 from sheetwise.llm.sharding import assign_shards, deal, number_rows, write_shards
 
 
+def one_by_one(sizes, shards):
+    """The sizes that each shard gets from a plain heap over all groups."""
+    heap, held = [(0, k) for k in range(shards)], [[] for _ in range(shards)]
+    for size in sorted(sizes, reverse=True):
+        load, k = heapq.heappop(heap)
+        held[k].append(size)
+        heapq.heappush(heap, (load + size, k))
+    return held
+
+
 def test_largest_first_to_the_least_loaded():
-    assert deal([("a", 5), ("b", 4), ("c", 3), ("d", 3), ("e", 3)], 2) == [
-        (0, "a", 5), (1, "b", 4), (1, "c", 3), (0, "d", 3), (1, "e", 3)]
+    assert deal([(3, 3), (5, 1), (4, 1)], 2) == [(5, [1, 0]), (4, [0, 1]), (3, [1, 2])]
+
+
+def test_whole_rounds_equal_one_group_after_another():
+    dice = random.Random(1)
+    for _ in range(300):
+        shards = dice.randint(1, 7)
+        sizes = [(s, dice.choice([1, 2, 5, 40, 300])) for s in dice.sample(range(1, 60), dice.randint(0, 12))]
+        held = [[size for size, given in deal(sizes, shards) for _ in range(given[k])] for k in range(shards)]
+        assert held == one_by_one([s for s, n in sizes for _ in range(n)], shards)
 
 
-def test_groups_stay_together_and_loads_are_near_equal(documents):
+def test_groups_stay_together_and_are_dealt_as_by_a_heap(documents):
     rows = [(i, "x" * (i * 37 % 900)) for i in range(3000)] + [(5000, None), (5001, None), (5002, "é")]
-    for units in (500, 20):       # most groups dealt out one by one, and most in bundles
-        got = assign_shards(documents(rows), 4, units_per_shard=units).collect()
+    rows += [(6000 + i, f"{i % 1000:04}") for i in range(1500)]         # many groups of two sizes
+    for few in (10, 200_000):
+        got = assign_shards(documents(rows), 4, few_sizes=few).collect()
         assert len(got) == len(rows)
-        homes, loads = defaultdict(set), defaultdict(int)
+        homes, groups = defaultdict(set), defaultdict(int)
         for r in got:
             homes[r.text].add(r.shard)
-            loads[r.shard] += r.size
+            groups[r.text] += r.size
             assert r.size == 16 + len((r.text or "").encode()) and r.score == "kept"
         assert all(len(h) == 1 for h in homes.values())
-        assert max(loads.values()) - min(loads.values()) < 0.02 * sum(loads.values())
+        held = [sorted((groups[t] for t, h in homes.items() if h == {k}), reverse=True) for k in range(4)]
+        assert held == one_by_one(groups.values(), 4)
 
 
 def test_slots_have_no_gaps(documents):
