@@ -3,8 +3,9 @@
 A fingerprint is embedded as 32 counts of set bits, one for each segment of two
 bits.  The Manhattan distance of two embeddings never exceeds the number of
 bits in which the fingerprints differ.  Within distance ``d``, at most ``d`` of
-the eight groups of four counts can differ, so the grid cells over every choice
-of ``8 - d`` groups bring all near pairs together.
+the eight bytes, and so of the eight groups of four counts, can differ.  The grid
+cells over every choice of ``8 - d`` groups bring all near pairs together, also
+when each cell is split by the bytes behind its counts.
 """
 
 from __future__ import annotations
@@ -75,15 +76,20 @@ def _cells(prints: np.ndarray) -> np.ndarray:
 
 
 def grid_keys(prints: np.ndarray, max_bits: int) -> np.ndarray:
-    """Each fingerprint's grid cells, one for every choice of unchanged groups."""
-    cells = _cells(prints)
-    choices = list(combinations(range(8), 8 - max_bits))
-    keys = np.zeros((len(prints), len(choices)), np.int64)
+    """Each fingerprint's grid cells, one for every choice of unchanged groups.
+
+    Equal bytes have equal counts, so the chosen bytes name both the cell and
+    the part of it.  Cells of equal counts alone would fill up with the square
+    of the number of documents.
+    """
+    parts = prints.view(np.uint8).reshape(-1, 8).astype(np.uint64)
+    choices = list(combinations(range(8), max(0, 8 - max_bits)))
+    keys = np.zeros((len(prints), len(choices)), np.uint64)
     for k, groups in enumerate(choices):
         for g in groups:
-            keys[:, k] = keys[:, k] * 81 + cells[:, g]
-        keys[:, k] = keys[:, k] * len(choices) + k
-    return keys
+            keys[:, k] = keys[:, k] * np.uint64(256) + parts[:, g]
+        keys[:, k] = keys[:, k] * np.uint64(len(choices)) + np.uint64(k)
+    return keys.view(np.int64)
 
 
 def link_cells(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +154,23 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(link, "a bigint, b bigint").distinct())
 
 
+#: Tasks that the rows of one key are spread over.
+SPREAD = 64
+
+
+def with_least(rows: DataFrame, key: str, value: str, least: str) -> DataFrame:
+    """Add ``least``, the smallest ``value`` of all rows with the row's ``key``.
+
+    A key's rows are dealt to parts and only the parts' results meet, so a key
+    that a large share of all rows has doesn't end up in one task.
+    """
+    parts = rows.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(SPREAD)))
+    found = (parts.groupBy(key, "_part").agg(F.min(value).alias(least))
+             .groupBy(key).agg(F.min(least).alias(least), F.collect_list("_part").alias("_part"))
+             .withColumn("_part", F.explode("_part")))
+    return parts.join(found, [key, "_part"]).drop("_part")
+
+
 def connect(links: DataFrame) -> DataFrame:
     """(node, root) for the nodes of ``links`` (a, b) that aren't roots: their component's smallest nodes.
 
@@ -155,17 +178,14 @@ def connect(links: DataFrame) -> DataFrame:
     for the larger ones and then for the smaller ones, until every component is a
     star.  The number of rounds grows with the logarithm of a component's size.
     """
-    def smallest(edges: DataFrame) -> DataFrame:
-        return edges.groupBy("a").agg(F.min("b").alias("m"))
-
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(smallest(both), "a").where("b > a")
+        large = (with_least(both, "a", "b", "m").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
-        small = large.join(smallest(large), "a")
+        small = with_least(large, "a", "b", "m")
         edges = (small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(small.select("a", F.col("m").alias("b"))).distinct().checkpoint())
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -190,8 +210,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     nodes = prints.groupBy("fingerprint").agg(F.min(best).alias("best"))
     roots = connect(near_links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
     named = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")).checkpoint()
-    least = named.groupBy("root").agg(F.min("best").alias("representative"))
-    names = named.join(least, "root").select("fingerprint", "representative")
+    names = with_least(named, "root", "best", "representative").select("fingerprint", "representative")
     return prints.join(names, "fingerprint").select(
         "doc_id", "row_key", "fingerprint", F.col("representative.doc_id").alias("component_id"), "representative")
 

@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import xxhash
 
-from sheetwise.llm.simhash import connect, drop_near_duplicates, fingerprint, link_cells, grid_keys, near_duplicates
+from sheetwise.llm.simhash import connect, drop_near_duplicates, fingerprint, link_cells, grid_keys, near_duplicates, with_least
 
 WORDS = "alder birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew".split()
 
@@ -57,6 +57,18 @@ def test_every_near_pair_shares_a_cell():
     assert (grid_keys(a.view(np.int64), 4) == grid_keys(b.view(np.int64), 4)).any(axis=1).all()
 
 
+def test_cells_stay_small():
+    """Unrelated fingerprints hardly ever meet, so comparisons grow with the fingerprints and not with their square."""
+    keys = grid_keys(np.random.default_rng(2).integers(0, 2**63, 50_000, np.uint64).view(np.int64), 4).ravel()
+    assert len(np.unique(keys)) > 0.999 * len(keys)
+
+
+def test_the_least_of_a_large_group(spark):
+    rows = spark.range(5000).selectExpr("if(id < 4000, 1, id) as a", "5000 - id as b")
+    got = {(r.a, r.m) for r in with_least(rows, "a", "b", "m").collect()}
+    assert got == {(1, 1001)} | {(i, 5000 - i) for i in range(4000, 5000)}
+
+
 def test_a_large_cell_is_linked_by_a_star():
     prints = np.array([0, *(1 << k for k in range(40)), 2**63 + 2**62 + 2**61 + 2**60 + 2**59 + 2**58], np.uint64)
     leaf, root = link_cells(np.zeros(len(prints), np.int64), prints, 4)
