@@ -15,11 +15,14 @@ import numpy as np
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from sheetwise.llm.batches import Hasher
+from sheetwise.llm.normaliser import Normaliser
 
 #: How the vocabulary writes a space.
 SPACE = "▁"
+#: Bytes from which an input without a break is searched in windows, their step and how far they overlap.
+LONG, STEP, OVERLAP = 2048, 512, 96
 _UNIGRAM, _BPE = 1, 2
-_NORMAL, _BYTE = 1, 6
+_NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
 def piece_texts(proto) -> list[bytes]:
@@ -40,9 +43,11 @@ def read_model(serialized: bytes):
 
 @dataclass
 class Lattice:
-    """Arcs by the place in their input where they end, in steps of one byte.
+    """Arcs by the place in their stretch where they end, in steps of one byte.
 
-    Places number the bytes of all inputs, with one more for each input's start.
+    A stretch is the part of an input between two places that every path passes;
+    ``first`` has each input's first one.  Places number the bytes of all
+    stretches, with one more for each one's start.
     """
 
     source: np.ndarray
@@ -52,6 +57,7 @@ class Lattice:
     starts: np.ndarray
     ends: np.ndarray
     places: int
+    first: np.ndarray
 
 
 class Pieces:
@@ -60,12 +66,13 @@ class Pieces:
     def __init__(self, serialized: bytes):
         proto = read_model(serialized)
         norm, kind = proto.normalizer_spec, proto.trainer_spec.model_type
-        if (norm.precompiled_charsmap or not norm.escape_whitespaces or kind not in (_UNIGRAM, _BPE)
-                or not proto.trainer_spec.byte_fallback):
-            raise ValueError("only unigram and BPE models with byte fallback that keep characters as they are can be compiled")
+        if not norm.escape_whitespaces or kind not in (_UNIGRAM, _BPE):
+            raise ValueError("only unigram and BPE models that write spaces as a sign can be compiled")
+        self.normaliser, self.fallback = Normaliser(norm.precompiled_charsmap), proto.trainer_spec.byte_fallback
         self.prefix, self.squeeze = norm.add_dummy_prefix, norm.remove_extra_whitespaces
         self.texts = piece_texts(proto)
-        self.bytes = np.full(256, proto.trainer_spec.unk_id, np.int32)
+        self.unk = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), proto.trainer_spec.unk_id)
+        self.bytes = np.full(256, self.unk, np.int32)
         for i, p in enumerate(proto.pieces):
             if p.type == _BYTE:
                 self.bytes[self.texts[i][0]] = i
@@ -181,19 +188,67 @@ class Pieces:
         source.append(begins[lone]), length.append(width[lone])
         piece.append(np.full(lone.sum(), self.unknown, np.int32))
         source, length, piece = map(np.concatenate, (source, length, piece))
+        # Where no arc passes over a place, all paths meet: what lies on its two sides can be searched at once.
+        over = np.cumsum(np.bincount(source + 1, minlength=len(data) + 1) - np.bincount(source + length, minlength=len(data) + 1))
+        cuts = np.flatnonzero(over[:len(data) + 1] == 0)
+        first = np.searchsorted(cuts, offsets)
+        sizes = np.diff(cuts)
+        owner, offsets = np.repeat(np.arange(len(sizes)), sizes), cuts
         step = source + length - offsets[owner[source]]
         order = np.argsort(step.astype(np.uint16) if step.max(initial=0) < 1 << 16 else step, kind="stable")
         source, length, piece, step = source[order], length[order], piece[order], step[order]
         source = source + owner[source]             # one more place for each input before
         steps = np.searchsorted(step, np.arange(1, (step[-1] if len(step) else 0) + 2))
         starts = offsets[:-1] + np.arange(len(sizes))
-        return Lattice(source, source + length, piece, steps, starts, starts + sizes, len(data) + len(sizes))
+        return Lattice(source, source + length, piece, steps, starts, starts + sizes, len(data) + len(sizes), first)
 
     def best_paths(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces on every input's shortest path, and the offsets of each input's.
 
-        A character that the vocabulary lacks is given by the pieces of its bytes.
+        A character that the vocabulary lacks is given by the pieces of its bytes
+        (or the unknown piece for each).
         """
+        parts, at = [], 0
+        for k in np.flatnonzero(np.diff(offsets) > LONG).tolist() if self.merges else []:
+            parts.append(self._search(data[offsets[at]:offsets[k]], offsets[at:k + 1] - offsets[at]))
+            parts.append(self._in_windows(data[offsets[k]:offsets[k + 1]]))
+            at = k + 1
+        parts.append(self._search(data[offsets[at]:], offsets[at:] - offsets[at]))
+        sizes = np.concatenate([np.diff(ends) for _, ends in parts])
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
+
+    def _in_windows(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The path of one long input for a byte-pair model, from windows that are searched side by side.
+
+        Merging leaves just one sequence of pieces whose neighbours all fit, so
+        windows that share a piece can be joined there.  Without one, the input
+        is searched as a whole.
+        """
+        begins = np.flatnonzero((data & 0xC0) != 0x80)
+        edges = np.append(begins, len(data))
+        start = np.unique(edges[np.searchsorted(edges, np.arange(0, len(data), STEP))])
+        start = start[start < len(data)]
+        stop = edges[np.searchsorted(edges, np.minimum(np.append(start[1:], len(data)) + OVERLAP, len(data)))]
+        width = stop - start
+        ends = np.concatenate([[0], np.cumsum(width)])
+        ids, bounds = self._search(data[np.arange(ends[-1]) + np.repeat(start - ends[:-1], width)], ends)
+        kept, places = [], []
+        for k, begin in enumerate(start.tolist()):
+            own = ids[bounds[k]:bounds[k + 1]]
+            size = np.maximum(self.sizes[own], 1)
+            place = begin + np.cumsum(size) - size
+            if k:
+                shared = np.intersect1d(places[-1] * (self.size + 1) + kept[-1], place * (self.size + 1) + own)
+                if not len(shared):
+                    return self._search(data, np.array([0, len(data)]))
+                joint = shared[len(shared) // 2] // (self.size + 1)
+                kept[-1], places[-1] = kept[-1][places[-1] < joint], places[-1][places[-1] < joint]
+                own, place = own[place >= joint], place[place >= joint]
+            kept.append(own), places.append(place)
+        path = np.concatenate(kept)
+        return path, np.array([0, len(path)])
+
+    def _search(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         net = self.compose(data, offsets)
         cost, arc = np.full(net.places, np.inf), np.full(net.places, -1)
         cost[net.starts] = 0
@@ -225,8 +280,8 @@ class Pieces:
         offset = np.arange(len(lone)) - np.repeat(np.cumsum(copies) - copies, copies)
         owners, pieces = np.repeat(owners, copies), np.repeat(pieces, copies)
         pieces[lone] = self.bytes[data[(np.repeat(places, copies) + offset)[lone]]]
-        counts = np.bincount(owners, minlength=len(offsets) - 1)
-        return pieces, np.concatenate([[0], np.cumsum(counts)])
+        counts = np.bincount(owners, minlength=len(net.starts))
+        return pieces, np.concatenate([[0], np.cumsum(counts)])[net.first]
 
     def likelihood(self, data: np.ndarray, offsets: np.ndarray, scores: np.ndarray,
                    expect: np.ndarray | None = None):
@@ -248,8 +303,11 @@ class Pieces:
             np.add.at(total, target, np.exp(value - top))
             ahead[target] = top + np.log(total[target])
         result = ahead[net.ends]
+        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(net.first))
+        whole = np.bincount(owner, result, len(offsets) - 1)
         if expect is None:
-            return result
+            return whole
+        expect = expect[owner]
         back = np.full(net.places, -np.inf)
         back[net.ends] = 0
         for a, b in zip(net.steps[-2::-1], net.steps[:0:-1]):
@@ -257,5 +315,5 @@ class Pieces:
             back[source] = np.logaddexp(back[source], weight[a:b] + back[net.target[a:b]])
         owner = np.searchsorted(net.starts, net.source, side="right") - 1
         share = np.exp(ahead[net.source] + weight + back[net.target] - result[owner]) * expect[owner]
-        return result, np.bincount(net.piece, share, self.size + 1)
+        return whole, np.bincount(net.piece, share, self.size + 1)
 

@@ -25,12 +25,13 @@ BATCH_BYTES, BATCH_WORDS = 4 << 20, 1 << 13
 
 
 def normalize(texts: pa.Array, pieces: Pieces) -> pa.Array:
-    """Texts as the vocabulary sees them: its space sign is a space, and one opens every text."""
-    texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
+    """Texts as the vocabulary sees them: characters mapped, its space sign a space, and one before every text."""
+    given = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.replace_substring(pieces.normaliser(given), SPACE, " ")
     if pieces.squeeze:
         texts = pc.utf8_trim(pc.replace_substring_regex(texts, " {2,}", " "), " ")
     if pieces.prefix:
-        some = pc.not_equal(texts, "")
+        some = pc.not_equal(texts if pieces.squeeze else given, "")
         texts = pc.if_else(some, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())), texts)
     return texts
 
@@ -56,7 +57,13 @@ def encode_batch(texts: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     start, count = (np.cumsum(size) - size)[codes], size[codes]
     total = np.concatenate([[0], np.cumsum(count)])
     place = np.arange(total[-1]) + np.repeat(start - total[:-1], count)
-    return ids[place], total[np.searchsorted(cuts, ends)]
+    ids, offsets = ids[place], total[np.searchsorted(cuts, ends)]
+    if pieces.fallback:
+        return ids, offsets
+    # Characters in a row that no piece covers are one unknown piece.
+    again = np.append(False, (ids[1:] == pieces.unk) & (ids[:-1] == pieces.unk))
+    again[offsets[:-1][np.diff(offsets) > 0]] = False
+    return ids[~again], offsets - np.concatenate([[0], np.cumsum(again)])[offsets]
 
 
 def _binary(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +76,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", keep: list[str] |
     """Add ``tokens``: the ids of every text's pieces; null and empty texts have none.
 
     ``model`` is the content of a SentencePiece model file.  The ids are those of
-    SentencePiece itself for unigram and byte-pair models alike.
+    SentencePiece itself for unigram and byte-pair models alike, also of those
+    that map characters first.  Texts of any length are encoded whole.
     """
     def encoder():
         pieces = Pieces(model)
