@@ -1,60 +1,65 @@
 """Passages of benchmark items found in documents with one Aho-Corasick automaton.
 
-Texts are reduced to lower-case words between single spaces, and an item
-becomes the windows of ten words in it.  A document is scanned once for all
-windows, and what is found is mapped back to the original text.
+Texts are reduced to lower-case words between single spaces.  The automaton
+holds each item cut into blocks of five words, one of which lies whole in any ten
+words of it.  A document is scanned once for all blocks.  What it shares with the
+item around a block is then measured, and mapped back to the original text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwise.llm.batches import add_columns, utf8_bytes
+from sheetwise.llm.batches import WORD_BYTES, add_columns, utf8_bytes
 
 WINDOW_WORDS = 10
-#: Bytes of benchmark text in one automaton; more text takes further passes.
+#: Bytes of benchmark text in one automaton, which has at most one node (some 60 bytes)
+#: for each; more text takes further passes.
 AUTOMATON_BYTES = 4 << 20
 
-_FOLD = bytearray(b" " * 128) + bytearray(range(128, 256))
-for _c in b"0123456789abcdefghijklmnopqrstuvwxyz":
-    _FOLD[_c] = _c
-for _c in b"ABCDEFGHIJKLMNOPQRSTUVWXYZ":
-    _FOLD[_c] = _c + 32
-_FOLD = bytes(_FOLD)
-
-
-def windows(text: str | None, size: int = WINDOW_WORDS) -> set[str]:
-    """An item's windows, each between spaces; fewer words than ``size`` are one window.
-
-    Bytes are held as Latin-1 characters, one for each byte.
-    """
-    words = (text or "").encode().translate(_FOLD).decode("latin-1").split(" ")
-    words = [w for w in words if w]
-    return {f" {' '.join(words[i:i + size])} " for i in range(max(1, len(words) - size + 1))} if words else set()
-
-
 def _scanner(items: list[tuple[str | None, str | None]], size: int):
     """A function from texts to each one's word count, items found and hit words' bounds."""
-    owners: dict[str, set] = {}
-    for item, text in items:
-        for window in windows(text, size):
-            owners.setdefault(window, set()).add(item)
+    names = [item for item, _ in items]
+    bodies = [(text or "").encode().translate(WORD_BYTES).split() for _, text in items]
+    owners: dict[bytes, list[tuple[int, int]]] = {}
+    for k, words in enumerate(bodies):
+        block = (size + 1) // 2 if len(words) >= size else max(1, len(words))
+        for start in range(0, len(words) - block + 1, block):
+            owners.setdefault(b" %s " % b" ".join(words[start:start + block]), []).append((k, start))
     automaton = ahocorasick.Automaton()
-    for window, ids in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, ids))
+    for block, places in owners.items():
+        automaton.add_word(block.decode("latin-1"), (block.count(b" ") - 1, places))
     if owners:
         automaton.make_automaton()
 
+    def shared(words: list[bytes], hits: list[tuple[int, int, list]]) -> Iterator[tuple[int, int, int]]:
+        """(item, start, end) of the stretches that words share with an item, each long enough to count."""
+        done: dict[tuple[int, int], int] = {}
+        for start, length, places in hits:
+            for k, place in places:
+                if done.get((k, start - place), 0) > start:
+                    continue                    # this block lies in a stretch that was measured already
+                own, a, b, i, j = bodies[k], start, start + length, place, place + length
+                while a and i and words[a - 1] == own[i - 1]:
+                    a, i = a - 1, i - 1
+                while b < len(words) and j < len(own) and words[b] == own[j]:
+                    b, j = b + 1, j + 1
+                done[k, start - place] = b
+                if b - a >= min(size, len(own)):
+                    yield k, a, b
+
     def scan(texts: pa.Array) -> list:
         data, ends = utf8_bytes(texts)
         raw = data.tobytes()
         n_words, found, spans = [], [], []
         for a, b in zip(ends.tolist(), ends[1:].tolist()):
-            folded = raw[a:b].translate(_FOLD)
+            folded = raw[a:b].translate(WORD_BYTES)
             words = folded.split()
             line = f" {b' '.join(words).decode('latin-1')} "
             n_words.append(len(words))
@@ -65,10 +70,11 @@ def _scanner(items: list[tuple[str | None, str | None]], size: int):
             gaps = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
             hit = np.zeros(len(words), bool)
             ids: set = set()
-            for at, (length, owner) in hits:
-                last = int(np.searchsorted(gaps, at))
-                hit[last - length:last] = True
-                ids |= owner
+            ends_at = np.searchsorted(gaps, [at for at, _ in hits]).tolist()
+            for k, start, end in shared(words, [(last - length, length, places)
+                                                for last, (_, (length, places)) in zip(ends_at, hits)]):
+                hit[start:end] = True
+                ids.add(names[k])
             solid = np.frombuffer(b" " + folded + b" ", np.uint8) != 32
             turns = np.diff(solid.astype(np.int8))
             points = np.concatenate([[0], np.cumsum((data[a:b] & 0xC0) != 0x80)])

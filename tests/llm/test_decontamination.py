@@ -1,6 +1,10 @@
+import random
 import re
+import resource
 
-from sheetwise.llm.decontamination import find_leaks
+import pyarrow as pa
+
+from sheetwise.llm.decontamination import _scanner, find_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -39,6 +43,25 @@ def test_equals_brute_force_in_one_block_and_in_many(spark, documents):
         assert got == want
 
 
+def test_shared_stretches_of_random_texts(spark, documents):
+    dice = random.Random(6)
+    some = lambda size: " ".join(dice.choices("abc", [6, 2, 1], k=size))
+    items = [(k, some(dice.randint(1, 40))) for k in range(30)]
+    texts = {i: some(20) + " " + dice.choice(items)[1] + " " + some(200) for i in range(60)}
+    rows = find_leaks(documents(texts.items()), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == {i: brute(t, items) for i, t in texts.items()}
+
+
+def test_a_large_benchmark_stays_small():
+    dice = random.Random(7)
+    words = ["".join(dice.choices("abcdefghij", k=6)) for _ in range(50_000)]
+    items = [(str(k), " ".join(dice.choices(words, k=200))) for k in range(700)]        # 1 MB
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    scan = _scanner(items, 10)
+    assert scan(pa.array([items[3][1]]))[1].to_pylist() == [["3"]]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 100_000     # kilobytes
+
+
 def test_hits_point_into_the_original_text(spark, documents):
     items = spark.createDataFrame([(5, "Grüße an alle")], "item_id bigint, text string")
     text = "ö — GRüßE, an\nalle!"
