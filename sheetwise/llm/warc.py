@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 END = "\r\n"
 #: What a revisit record says about itself.
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Most records in one archive file; a reader holds one file at a time.
-RECORDS_PER_FILE = 1000
+#: Most records in one archive file, and most bytes of them (a larger record has a file of its own).
+RECORDS_PER_FILE, FILE_BYTES = 1000, 256 << 20
+#: Bytes of payloads that a reader hands on together.
+BATCH_BYTES = 8 << 20
+#: Values of the hash that tells most unrepeated payloads from others; its table goes to every task.
+FILTER_VALUES = 1 << 20
 
 
 def base32_sha1(text: Column) -> Column:
@@ -34,33 +38,41 @@ def page_records(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").alias("record_id"), "url", F.coalesce("html", F.lit("")).alias("payload"))
 
 
-def resolve_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
+def resolve_revisits(records: DataFrame, least_bytes: int = 0, filter_values: int = FILTER_VALUES) -> DataFrame:
     """Add ``payload_digest, record_type, refers_to`` to records.
 
     Of equal payloads of at least ``least_bytes``, the one with the largest
     ``record_id`` is the response and the others refer to it.  Repeats of that
-    record, and records of which none has an id, are all responses.
+    record, and records of which none has an id, are all responses.  Payloads
+    that occur once stay where they are, apart from the few that share a hash
+    with a repeated one.
     """
-    marked = records.withColumn("payload_digest", base32_sha1(F.col("payload")))
-    # Only digests that occur more than once are joined back: a small table, which is kept so
-    # that the join can be planned by its true size and hot digests split.
-    repeated = (marked.where(F.octet_length("payload") >= least_bytes).groupBy("payload_digest")
-                .agg(F.max("record_id").alias("_kept"), F.count("*").alias("_rows"))
+    digest = base32_sha1(F.col("payload"))
+    headers = records.where(F.octet_length("payload") >= least_bytes).select("record_id", digest.alias("payload_digest"))
+    repeated = (headers.groupBy("payload_digest").agg(F.max("record_id").alias("_kept"), F.count("*").alias("_rows"))
                 .where("_rows > 1 and _kept is not null").select("payload_digest", "_kept").checkpoint())
+    value = F.pmod(F.xxhash64("payload_digest"), F.lit(filter_values))
+    shared = repeated.select(value.alias("_value"), F.lit(True).alias("_shared")).distinct()
+    marked = (records.withColumn("payload_digest", digest).withColumn("_value", value)
+              .join(F.broadcast(shared), "_value", "left").drop("_value"))
+    # The join moves payloads, so it gets only those that may be repeated.
+    joined = marked.where("_shared").join(repeated, "payload_digest", "left")
+    alone = marked.where("_shared is null").withColumn("_kept", F.lit(None).cast(repeated.schema["_kept"].dataType))
     revisit = F.col("_kept").isNotNull() & ~F.col("record_id").eqNullSafe(F.col("_kept"))
-    return (marked.join(repeated, "payload_digest", "left")
-            .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-            .withColumn("refers_to", F.when(revisit, F.col("_kept"))).drop("_kept"))
+    return (joined.unionByName(alone).withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
+            .withColumn("refers_to", F.when(revisit, F.col("_kept"))).drop("_kept", "_shared"))
 
 
 def _name(value: Column) -> Column:
     return F.concat(F.lit("<urn:record:"), value.cast("string"), F.lit(">"))
 
 
-def write_archive(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archive(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE,
+                  file_bytes: int = FILE_BYTES) -> None:
     """Write resolved records as gzipped WARC files below a new folder.
 
-    Every record gets fresh headers.  A response holds an HTTP response with
+    No file holds more than ``records_per_file`` records or, unless it has only
+    one, ``file_bytes`` bytes of them.  Every record gets fresh headers.  A response holds an HTTP response with
     its payload, a revisit holds none.  The record's end mark is the line
     separator of Spark's text writer, so any storage that Spark reaches will do.
     """
@@ -80,10 +92,15 @@ def write_archive(records: DataFrame, path: str, records_per_file: int = RECORDS
         "Content-Length": F.octet_length("_block"),
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
+    # Of so many rows in a task, no more can be large ones; each size's share of a file follows from that.
+    size = F.greatest(F.octet_length("_block"), F.lit(1)).cast("bigint")
+    rows = F.greatest(F.lit(1), F.lit(file_bytes) / F.pow(F.lit(2), F.ceil(F.log2(size)))).cast("bigint")
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    volume = F.when(size * records_per_file <= file_bytes, "small").otherwise(F.concat_ws("-", rows, F.floor(row / rows)))
     (records.withColumn("_block", block)
-     .select(F.concat(F.concat_ws(END, F.lit("WARC/1.1"), *lines), F.lit(END * 2), "_block").alias("value"))
+     .select(F.concat(F.concat_ws(END, F.lit("WARC/1.1"), *lines), F.lit(END * 2), "_block").alias("value"), volume.alias("volume"))
      .write.option("lineSep", END * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file)
-     .text(path))
+     .partitionBy("volume").text(path))
 
 
 def parse(file) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -119,7 +136,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                rows: list[dict] = []
+                rows, held = [], 0
                 for headers, block in parse(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer()))):
                     digest, payload = headers["warc-payload-digest"].removeprefix("sha1:"), None
                     if headers["warc-type"] != "revisit":
@@ -129,9 +146,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                     rows.append({"record_id": bare(headers.get("warc-record-id")), "url": headers.get("warc-target-uri"),
                                  "record_type": headers["warc-type"], "refers_to": bare(headers.get("warc-refers-to")),
                                  "payload_digest": digest, "payload": payload})
+                    held += len(payload or b"")
+                    if held >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").option("recursiveFileLookup", "true").load(path).select("content")
             .mapInArrow(run, RECORD))
 
 

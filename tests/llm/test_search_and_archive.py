@@ -1,3 +1,5 @@
+import glob
+import gzip
 import hashlib
 
 import numpy as np
@@ -5,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwise.llm.neighbours import build_index, search
-from sheetwise.llm.warc import page_records, read_archive, record_payloads, resolve_revisits, write_archive
+from sheetwise.llm.warc import page_records, parse, read_archive, record_payloads, resolve_revisits, write_archive
 
 
 def nearest(rows, query, count):
@@ -58,3 +60,24 @@ def test_archives_give_every_page_back(spark, tmp_path):
     import base64
     assert digest == base64.b32encode(hashlib.sha1(b"same").digest()).decode()
     assert resolve_revisits(page_records(pages), least_bytes=1).where(F.col("record_id") == 5).first().record_type == "response"
+
+
+def test_files_are_bounded_by_bytes(spark, tmp_path):
+    sizes = [10, 10, 700, 900, 1500, 9000, 20] * 30
+    pages = spark.createDataFrame([(i, "u", f"{i:04}" + "x" * (n - 4)) for i, n in enumerate(sizes)], "page_id long, url string, html string")
+    path = f"{tmp_path}/archive"
+    write_archive(resolve_revisits(page_records(pages.coalesce(2))), path, records_per_file=20, file_bytes=4000)
+    files = [[len(block) for _, block in parse(gzip.open(file))] for file in glob.glob(f"{path}/*/part-*")]
+    assert sum(map(len, files)) == len(sizes)
+    assert all(len(f) == 1 or (sum(f) <= 4000 and len(f) <= 20) for f in files)
+    assert {r.record_id: len(r.payload) for r in read_archive(spark, path).collect()} == {str(i): n for i, n in enumerate(sizes)}
+
+
+@pytest.mark.parametrize("values", [1, 7, 1 << 20])
+def test_the_filter_changes_nothing(spark, values):
+    pages = spark.createDataFrame([(i, "u", str(i % 37 if i % 3 else i)) for i in range(200)], "page_id long, url string, html string")
+    got = {(r.record_id, r.refers_to) for r in resolve_revisits(page_records(pages), filter_values=values).collect()}
+    last = {}
+    for r in pages.collect():
+        last[r.html] = r.page_id
+    assert got == {(r.page_id, None if last[r.html] == r.page_id else last[r.html]) for r in pages.collect()}
