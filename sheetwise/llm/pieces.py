@@ -174,16 +174,19 @@ class Pieces:
         hashed, known = Hasher(data), np.zeros(len(data), bool)
         width = np.diff(np.append(begins, len(data)))
         source, length, piece = [], [], []
+        at, room, wide = begins, stop[begins] - begins, width
         for size in self.lengths.tolist():
-            at = begins[begins + size <= stop[begins]]
+            fits = room >= size
+            at, room, wide = at[fits], room[fits], wide[fits]
             key = hashed(at, at + size)
-            some = self.maybe[key >> np.uint64(44)]
-            at, key = at[some], key[some]
+            some = np.flatnonzero(self.maybe[key >> np.uint64(44)])
+            key = key[some]
             found = np.minimum(np.searchsorted(self.hashes, key), len(self.hashes) - 1)
             same = self.hashes[found] == key
-            source.append(at[same]), piece.append(self.ids[found[same]])
-            length.append(np.full(len(source[-1]), size))
-            known[source[-1]] |= np.isin(source[-1], begins[width == size], assume_unique=True)
+            some = some[same]
+            source.append(at[some]), piece.append(self.ids[found[same]])
+            length.append(np.full(len(some), size))
+            known[at[some[wide[some] == size]]] = True
         lone = ~known[begins]
         source.append(begins[lone]), length.append(width[lone])
         piece.append(np.full(lone.sum(), self.unknown, np.int32))

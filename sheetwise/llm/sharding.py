@@ -60,13 +60,13 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", few_sizes: i
     sized = docs.withColumns({"size": text_bytes(text), "_group": F.xxhash64(F.col(text).isNull(), text)})
     groups = sized.groupBy("_group").agg(F.sum("size").alias("bytes")).checkpoint()
     sizes = [tuple(r) for r in groups.groupBy("bytes").count().toLocalIterator()]
-    # Each shard takes the groups numbered from its start on.
-    starts = [(size, [sum(given[:k]) for k in range(shards)]) for size, given in deal(sizes, shards)]
-    ranges = docs.sparkSession.createDataFrame(starts, "bytes bigint, starts array<bigint>")
+    # A size's groups are numbered, and each shard that gets some takes those from a first number on.
+    ranges = [(size, [(sum(given[:k]), k) for k, groups in enumerate(given) if groups]) for size, given in deal(sizes, shards)]
+    few = len(ranges) <= few_sizes
+    ranges = docs.sparkSession.createDataFrame(ranges, "bytes bigint, ranges array<struct<first:bigint,shard:int>>")
     numbered = number_rows(groups, "_group", within="bytes", few=False)
-    last = F.size(F.filter("starts", lambda s: s <= F.col("slot"))) - 1
-    placed = (numbered.join(F.broadcast(ranges) if len(starts) <= few_sizes else ranges, "bytes")
-              .select("_group", last.alias("shard")))
+    own = F.element_at(F.filter("ranges", lambda r: r["first"] <= F.col("slot")), -1)["shard"]
+    placed = numbered.join(F.broadcast(ranges) if few else ranges, "bytes").select("_group", own.alias("shard"))
     return (sized.drop("shard").join(placed, "_group")
             .select(*[c for c in docs.columns if c not in ("size", "shard")], "size", "shard"))
 
