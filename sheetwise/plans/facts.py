@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions.text import PRODUCER_CROP_DATASETS
 from sheetwise.operators.lookups import bounded_broadcast
+from sheetwise.session import checkpoint_root
 
 SET_KEYS = ["publisher", "commodity", "release"]
 
@@ -139,6 +140,7 @@ def alias_chain_resolution(aliases: DataFrame) -> DataFrame:
     table is a small lookup, so each round is a broadcast join; a chain
     cannot be longer than the number of links, which bounds the rounds.
     """
+    checkpoint_root(aliases.sparkSession)
     links = aliases.select("alias_set", "name", "population_name").dropDuplicates(["alias_set", "name"])
     n_links = links.count()
     hop = bounded_broadcast(links.select(F.col("alias_set").alias("_s"), F.col("name").alias("_n"),
@@ -157,7 +159,7 @@ def alias_chain_resolution(aliases: DataFrame) -> DataFrame:
             (F.col("steps") + moves.cast("int")).alias("steps"),
             (F.col("cycle") | repeat).alias("cycle"),
             (moves & ~repeat).alias("active"))
-        state = state.cache()
+        state = state.checkpoint()
         if state.filter(F.col("active")).limit(1).count() == 0:
             break
     return state.select("alias_set", "name",

@@ -57,8 +57,9 @@ def folder_to_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     inputs = Inputs(spark, root, sheet_rows=rows.filter("row_no is not null"),
                     sheet_files=delivered.join(damaged, "file_id", "left_anti"),
                     population=bounded_broadcast(entities.add_composites(entities.in_persons(estimates), members)))
-    written = build.write_csv_build(build.write_build(inputs, f"{out}/tables"), f"{out}/csv")
-    return figures(written["final"])
+    built = build.write_build(inputs, f"{out}/tables")
+    build.write_csv_build(built, f"{out}/csv")
+    return figures(built["final"])      # a CSV file can't tell an empty name from a missing one
 
 
 #: The columns that name a final table's rows besides set and country.
