@@ -36,6 +36,8 @@ MEMBER_DATASETS = ("imports", "re_exports")
 NONMEMBER_DATASETS = ("non_member_imports", "non_member_re_exports")
 GROWER_DATASETS = ("prices_paid_to_growers",)
 INDICATOR_DATASETS = ("indicator_prices",)
+# Kept untidied among the interim tables, and tidied into a table of its own.
+RETAIL_DATASETS = ("retail_prices",)
 
 # Label-rule family of each dataset that has one.
 DATASET_FAMILY = {

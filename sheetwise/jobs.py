@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetwise.operators import ledger
-from sheetwise.plans import deliveries, facts, reports, sheets, tables
+from sheetwise.functions.text import GROWER_DATASETS, INDICATOR_DATASETS, RETAIL_DATASETS
+from sheetwise.operators import balancing, ledger
+from sheetwise.plans import deliveries, facts, markets, reports, sheets, tables
 from sheetwise.plans.tables import Inputs
 from sheetwise.sources.workbooks import decode_files
 
@@ -103,6 +104,14 @@ def tidy_indicator_prices(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).indicator_prices
 
 
+def tidy_retail_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The retail prices of all sets, written as an interim table of their own."""
+    from sheetwise.plans.build import write_tables
+    from sheetwise.session import run_folder
+    prices = markets.tidy_retail_prices(Inputs(spark, root).grid)
+    return write_tables({"retail_price_years": prices}, run_folder(spark, "tidy_retail_prices"))["retail_price_years"].select(prices.columns)
+
+
 def annual_indicators(spark: SparkSession, root: str) -> DataFrame:
     return sheets.annual_indicators(Inputs(spark, root).indicator_prices)
 
@@ -267,6 +276,24 @@ def price_pass_through(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_pass_through(Inputs(spark, root).grower_vs_indicator)
 
 
+def world_supply_balance(spark: SparkSession, root: str) -> DataFrame:
+    return markets.world_supply_balance(Inputs(spark, root).trade_rows(markets.BALANCE_DATASETS))
+
+
+def balanced_supply_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return balancing.balanced_ledger(Inputs(spark, root).stock_ledger)
+
+
+def consumer_price_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """The parts of each retail price; the sheets of its four families are read once and kept as a checkpoint."""
+    from sheetwise.session import checkpoint_root
+    checkpoint_root(spark)
+    t = Inputs(spark, root)
+    families = (*RETAIL_DATASETS, *GROWER_DATASETS, *INDICATOR_DATASETS, "exports_calendar_year")
+    t = t.over(t.grid.filter(t.grid["dataset"].isin(*families)).checkpoint())
+    return markets.consumer_price_breakdown(markets.tidy_retail_prices(t.grid), t.grower_vs_indicator, t.producer_calendar)
+
+
 def suggest_name_aliases(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return reports.suggest_name_aliases(entity_crosswalk(spark, root), t.population, t.name_aliases)

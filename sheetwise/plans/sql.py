@@ -760,3 +760,54 @@ f AS (SELECT * FROM all_facts WHERE country IS NOT NULL AND value_1k_bags IS NOT
       QUALIFY row_number() OVER (PARTITION BY commodity, dataset, country, period, publisher ORDER BY release DESC) = 1)
 SELECT commodity, dataset, country, period, count(*) AS n_publishers, median(value_1k_bags) AS value_1k_bags,
        min(value_1k_bags) AS low, max(value_1k_bags) AS high, max(release) AS latest_release FROM f GROUP BY ALL"""
+
+TIDY_RETAIL_PRICES = f"""
+WITH {CURRENT_GRID_CTES},
+r AS (SELECT *, {_strip('cells[1]')} AS label, max(row_no) OVER (PARTITION BY file_id) AS last_row,
+             max(CASE WHEN row_no = 4 THEN cells END) OVER (PARTITION BY file_id) AS hdr
+      FROM grid WHERE dataset = 'retail_prices'),
+notes AS (SELECT DISTINCT ON (file_id, digits) file_id, regexp_extract(label, '^([0-9]+)\\s', 1) AS digits,
+                 regexp_replace(label, '^[0-9]+[\\s\\p{{Z}}]+', '') AS note
+          FROM r WHERE row_no > 4 AND regexp_matches(label, '^[0-9]+[\\s\\p{{Z}}]')
+            AND list_count(cells[2:]) = 0
+          ORDER BY file_id, digits, row_no),
+c AS (SELECT *, unnest(generate_series(2, len(hdr))) AS p FROM r WHERE row_no BETWEEN 5 AND last_row - 1),
+v AS (SELECT *, regexp_extract(label, '[\\s\\p{{Z}}]([0-9]+)$', 1) AS mark,
+             count(cells[p]) OVER (PARTITION BY file_id, row_no) AS n_filled
+      FROM c WHERE hdr[p] IS NOT NULL)
+SELECT publisher, commodity, release, regexp_replace(label, '[\\s\\p{{Z}}]+[0-9]+$', '') AS country, note,
+       {_year('hdr[p]')} AS calendar_year, {_num('cells[p]')} AS retail_price_dollars_per_lb
+FROM v LEFT JOIN notes ON notes.file_id = v.file_id AND notes.digits = v.mark WHERE n_filled > 0"""
+
+CONSUMER_PRICE_BREAKDOWN = f"""
+WITH m AS (SELECT g.publisher, g.commodity, g.release, g.calendar_year,
+                  sum(price_paid_dollars_per_lb * exports_1k_bags) / sum(exports_1k_bags) AS grower_price,
+                  sum(indicator_price_dollars_per_lb_ann * exports_1k_bags) / sum(exports_1k_bags) AS world_price
+           FROM ({BUILD_GROWER_VS_INDICATOR}) g JOIN ({TIDY_PRODUCER_CALENDAR_EXPORTS}) e
+             USING (publisher, commodity, release, country, calendar_year)
+           WHERE price_paid_dollars_per_lb IS NOT NULL AND indicator_price_dollars_per_lb_ann IS NOT NULL
+             AND exports_1k_bags > 0 GROUP BY ALL)
+SELECT publisher, commodity, release, country, note, calendar_year, retail_price_dollars_per_lb AS retail_price,
+       grower_price, world_price, grower_price / retail_price AS growers_part,
+       (world_price - grower_price) / retail_price AS trade_part, (retail_price - world_price) / retail_price AS sellers_part
+FROM ({TIDY_RETAIL_PRICES}) LEFT JOIN m USING (publisher, commodity, release, calendar_year)
+WHERE retail_price_dollars_per_lb > 0"""
+
+WORLD_SUPPLY_BALANCE = f"""
+WITH months AS (
+  SELECT publisher, commodity, release, country, dataset, value_1k_bags / 12 AS v,
+         make_date(crop_year_beg, CASE harvest_group WHEN 'April' THEN 4 WHEN 'July' THEN 7 WHEN 'October' THEN 10 END, 1)
+           + to_months(CAST(k AS INTEGER)) AS m
+  FROM ({TIDY_PRODUCER_CROP_SHEETS}), range(12) AS r(k)
+  WHERE country IS NOT NULL AND value_1k_bags IS NOT NULL AND dataset IN ('total_production', 'domestic_consumption')),
+f AS (SELECT publisher, commodity, release, country, dataset, CAST(year(m) AS INTEGER) AS calendar_year, sum(v) AS v
+      FROM months WHERE m IS NOT NULL GROUP BY ALL HAVING count(DISTINCT month(m)) = 12),
+n AS (SELECT publisher, commodity, release, count(DISTINCT country) AS n FROM f GROUP BY ALL),
+y AS (SELECT publisher, commodity, release, calendar_year, sum(CASE dataset WHEN 'total_production' THEN v END) AS p,
+             sum(CASE dataset WHEN 'domestic_consumption' THEN v END) AS u, count(*) - count(DISTINCT country) AS both_known
+      FROM f GROUP BY ALL)
+SELECT publisher, commodity, release, calendar_year, p AS production_1k_bags, u AS producer_use_1k_bags,
+       imports_1k_bags - coalesce(re_exports_1k_bags, 0) AS importer_use_1k_bags,
+       p - u - importer_use_1k_bags AS surplus_1k_bags, n - both_known AS n_missing
+FROM y JOIN n USING (publisher, commodity, release)
+LEFT JOIN ({WORLD_TRADE_GAP}) USING (publisher, commodity, release, calendar_year)"""

@@ -25,6 +25,7 @@ CHECKED = [
     "harvest_group_changes", "consumption_trend_fit", "unmatched_population_names",
     "value_coverage", "release_value_changes", "combined_split_audit", "facts_as_of",
     "world_trade_gap", "price_pass_through", "publisher_consensus",
+    "tidy_retail_prices", "consumer_price_breakdown", "world_supply_balance",
 ]
 
 
