@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ WIDTH = NEAREST + EARLIER + LATER
 LAYER_STEP = 16
 #: Candidates that a search keeps, and how many of them it follows at once.
 BEAM, FOLLOWED = 192, 4
-#: Queries that are searched together.
-QUERY_BLOCK = 2048
+#: Queries that are searched together, and bytes of query vectors that a task takes at most.
+#: Each graph is shuffled once for every so many bytes of queries.
+QUERY_BLOCK, QUERY_BYTES = 2048, 32 << 20
 
 
 def _top(scores: np.ndarray, count: int) -> np.ndarray:
@@ -162,7 +164,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def search(index: DataFrame, queries: DataFrame, count: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, count: int, vec_id: str = "vec_id", vector: str = "embedding",
+           query_bytes: int = QUERY_BYTES) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``count`` nearest other vectors found.
 
     The score is the cosine in double precision; of equal scores, the smaller id
@@ -170,7 +173,8 @@ def search(index: DataFrame, queries: DataFrame, count: int, vec_id: str = "vec_
     """
     asked = (queries.select(F.col(vec_id).alias("query_id"), F.col(vector).cast("array<double>").alias("query"))
              .where(F.col("query_id").isNotNull() & usable("query")).distinct())
-    blocks = -(-asked.count() // QUERY_BLOCK) or 1
+    total = asked.agg(F.sum(F.size("query").cast("bigint") * 8)).first()[0] or 0
+    blocks = -(-total // query_bytes) or 1
     shards = index.select(F.col("size").alias("_size"), F.col("shard").alias("_shard"))
     asked = (asked.withColumn("size", F.size("query")).withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
              .join(shards, F.col("size") == F.col("_size")))
@@ -185,24 +189,26 @@ def search(index: DataFrame, queries: DataFrame, count: int, vec_id: str = "vec_
         original = np.frombuffer(row["vectors"]).reshape(nodes, size)
         ids = np.frombuffer(row["ids"], np.int64).reshape(nodes, -1)
         present = np.frombuffer(row["present"], bool).reshape(nodes, -1)
-        query = wanted["query"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-        own = wanted["query_id"].to_numpy()
-        unit = _unit(original)
-        found = search_graph(unit.astype(np.float32), np.frombuffer(row["links"], np.int32).reshape(-1, WIDTH),
-                             _unit(query).astype(np.float32))
-        at, column = np.nonzero(found >= 0)
-        node = found[at, column]
-        score = np.einsum("nd,nd->n", query[at], original[node]) / (
-            np.linalg.norm(query, axis=1)[at] * np.linalg.norm(original, axis=1)[node])
-        copy = np.repeat(np.arange(len(at)), ids.shape[1])
-        at, score, answer, real = at[copy], score[copy], ids[node].ravel(), present[node].ravel()
-        real &= answer != own[at]
-        at, score, answer = at[real], score[real], answer[real]
-        order = np.lexsort([answer, -score, at])
-        at, score, answer = at[order], score[order], answer[order]
-        first = np.searchsorted(at, at)
-        best = np.arange(len(at)) - first < count
-        return pa.table({"query_id": own[at[best]], "vec_id": answer[best], "score": score[best]})
+        links = np.frombuffer(row["links"], np.int32).reshape(-1, WIDTH)
+        unit, lengths = _unit(original).astype(np.float32), np.linalg.norm(original, axis=1)
+
+        def nearest(own: np.ndarray, query: np.ndarray) -> pa.Table:
+            found = search_graph(unit, links, _unit(query).astype(np.float32))
+            at, column = np.nonzero(found >= 0)
+            node = found[at, column]
+            score = np.einsum("nd,nd->n", query[at], original[node]) / (np.linalg.norm(query, axis=1)[at] * lengths[node])
+            copy = np.repeat(np.arange(len(at)), ids.shape[1])
+            at, score, answer, real = at[copy], score[copy], ids[node].ravel(), present[node].ravel()
+            real &= answer != own[at]
+            at, score, answer = at[real], score[real], answer[real]
+            order = np.lexsort([answer, -score, at])
+            at, score, answer = at[order], score[order], answer[order]
+            best = np.arange(len(at)) - np.searchsorted(at, at) < count
+            return pa.table({"query_id": own[at[best]], "vec_id": answer[best], "score": score[best]})
+
+        blocks = (wanted.slice(start, QUERY_BLOCK).combine_chunks() for start in range(0, len(wanted), QUERY_BLOCK))
+        return pa.concat_tables([nearest(block["query_id"].to_numpy(), np.asarray(pc.list_flatten(block["query"])).reshape(-1, size))
+                                 for block in blocks])
 
     hits = asked.groupBy("size", "_shard", "block").cogroup(graphs.groupBy("size", "shard", "block")).applyInArrow(
         lambda wanted, graph: run(graph, wanted), "query_id bigint, vec_id bigint, score double")

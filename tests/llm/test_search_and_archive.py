@@ -28,6 +28,18 @@ def test_search_finds_nine_tenths_of_the_true_neighbours(spark):
         got.setdefault(r.query_id, []).append(r.vec_id)
     hits = sum(len(set(got[q]) & set(nearest(rows, q, 5))) for q in got)
     assert len(got) == 40 and hits >= 0.9 * 200
+    split = search(index, table.where("vec_id % 50 = 0"), 5, query_bytes=1000)
+    assert {(r.query_id, r.rank, r.vec_id) for r in split.collect()} == {(q, k, v) for q in got for k, v in enumerate(got[q], start=1)}
+
+
+def test_more_queries_than_are_searched_together(spark, monkeypatch):
+    from sheetwise.llm import neighbours
+    vectors = np.random.default_rng(1).normal(size=(300, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    index = build_index(table, copies=3)
+    whole = {tuple(r)[:3] for r in search(index, table, 2).collect()}
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
+    assert whole == {tuple(r)[:3] for r in search(index, table, 2).collect()} and len(whole) == 600
 
 
 def test_copies_odd_vectors_and_few_candidates(spark):
