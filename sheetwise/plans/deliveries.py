@@ -99,7 +99,7 @@ def grid_of(winners: DataFrame, rows: DataFrame) -> DataFrame:
     joined = rows.select("file_id", "row_no", "cells").join(winners, "file_id")
     # A file has one set, dataset and path.  With these among the keys, and in the sheet
     # windows' keys, a filter on the dataset reaches the files before any row is shuffled.
-    # The first keys are what those windows sort by, so that they find the rows sorted.
+    # Those that tell rows apart stand first, so that sorting seldom compares the others.
     deduped = joined.repartition("file_id").dropDuplicates(["file_id", "dataset", "row_no", *SET_KEYS, "path"])
     return deduped.select(*SET_KEYS, "dataset", "file_id", "path", "row_no", "cells")
 
