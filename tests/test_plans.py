@@ -81,3 +81,15 @@ def test_nonmember_trade_reads_no_member_sheet(spark, sf001):
     plan = jobs.tidy_nonmember_trade(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "non_member_imports" in plan[plan.index("RepartitionByExpression"):]
     assert "IN (imports,re_exports)" not in plan[plan.index("RepartitionByExpression"):]
+
+
+def shuffles_of_melted_rows(df) -> int:
+    """Shuffles between the melted sheets and the result."""
+    plan = physical(df)
+    return plan[:plan.index("Generate posexplode")].count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("name", ["value_coverage", "stock_ledger", "build_imports_re_exports", "regional_trade_balance",
+                                  "net_imports_per_capita", "sheet_total_check"])
+def test_groups_within_a_set_shuffle_no_melted_rows(spark, sf001, name):
+    assert shuffles_of_melted_rows(getattr(jobs, name)(spark, sf001)) == 0
