@@ -34,6 +34,13 @@ def test_csv_tables_read_back_as_written(spark, tmp_path):
         (i, "007", t, t, None, "z") for i, t in enumerate(texts)]
 
 
+def test_csv_files_are_compressed(spark, tmp_path):
+    table = spark.range(1000).select(F.lit("imports").alias("dataset"), F.lit("the same text").alias("text"))
+    assert write_csv_tables({"t": table}, f"{tmp_path}/csv")["t"].count() == 1000
+    files = [f"{d}/{f}" for d, _, names in os.walk(f"{tmp_path}/csv") for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files) and sum(map(os.path.getsize, files)) < 1000
+
+
 def test_an_unreadable_year_label_gives_no_year(spark):
     sheet = [(4, [None, "Composite"]), (5, ["1990", "100"]), (6, ["January", "90"]), (7, ["1991 (prov.)", "120"]),
              (8, ["January", "110"])]
