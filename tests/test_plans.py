@@ -93,3 +93,8 @@ def shuffles_of_melted_rows(df) -> int:
                                   "net_imports_per_capita", "sheet_total_check"])
 def test_groups_within_a_set_shuffle_no_melted_rows(spark, sf001, name):
     assert shuffles_of_melted_rows(getattr(jobs, name)(spark, sf001)) == 0
+
+
+@pytest.mark.parametrize("name", ["publisher_consensus"])
+def test_facts_are_shuffled_once_across_releases(spark, sf001, name):
+    assert shuffles_of_melted_rows(getattr(jobs, name)(spark, sf001)) == 1
