@@ -95,6 +95,6 @@ def test_groups_within_a_set_shuffle_no_melted_rows(spark, sf001, name):
     assert shuffles_of_melted_rows(getattr(jobs, name)(spark, sf001)) == 0
 
 
-@pytest.mark.parametrize("name", ["publisher_consensus"])
+@pytest.mark.parametrize("name", ["publisher_consensus", "impute_missing_values"])
 def test_facts_are_shuffled_once_across_releases(spark, sf001, name):
     assert shuffles_of_melted_rows(getattr(jobs, name)(spark, sf001)) == 1
