@@ -90,7 +90,7 @@ def shuffles_of_melted_rows(df) -> int:
 
 
 @pytest.mark.parametrize("name", ["value_coverage", "stock_ledger", "build_imports_re_exports", "regional_trade_balance",
-                                  "net_imports_per_capita", "sheet_total_check"])
+                                  "net_imports_per_capita", "sheet_total_check", "world_supply_balance"])
 def test_groups_within_a_set_shuffle_no_melted_rows(spark, sf001, name):
     assert shuffles_of_melted_rows(getattr(jobs, name)(spark, sf001)) == 0
 
