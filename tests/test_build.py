@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from grids import make_grid
-from sheetwise.plans.build import write_csv_tables, write_tables
+from sheetwise.plans import deliveries
+from sheetwise.plans.build import final_tables, interim_tables, write_csv_tables, write_tables
 from sheetwise.plans.sheets import tidy_indicator_prices
+from sheetwise.plans.tables import Inputs
 from sheetwise.sources.workbooks import decode_files
 from sheetwise.streaming.store import SetStore
 
@@ -62,3 +64,20 @@ def test_only_a_missing_table_counts_as_none(spark, tmp_path):
         file.write(b"not a table")
     with pytest.raises(Exception):
         store.commits()
+
+
+def test_melted_rows_are_written_where_they_are(spark, sf001, tmp_path):
+    t = Inputs(spark, sf001)
+    sets = t.over(t.grid, deliveries.in_folder_order)
+    interim = interim_tables(sets)
+    for name, df in (interim | final_tables(sets, interim)).items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        if "Generate posexplode" in plan:
+            assert "Exchange hashpartitioning" not in plan[:plan.index("Generate posexplode")], name
+    write_tables({"trade": interim["trade"]}, f"{tmp_path}/out", placed=True)
+    tasks = {}
+    for folder, _, names in os.walk(f"{tmp_path}/out/trade"):
+        for part in (f[:10] for f in names if f.endswith(".parquet")):
+            tasks.setdefault(part, set()).add(folder.rsplit("commodity=")[1])
+    shared = sum(map(len, tasks.values())) - len(set().union(*tasks.values()))
+    assert shared < len(tasks)          # a commodity has files of several tasks only where one ends and the next begins
